@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import bank, hourly, logs, sales
+from ledgerline.operators import approx, bank, hourly, logs, sales
 from ledgerline.sources.tables import read_table
 
 
@@ -232,3 +232,31 @@ def log_level_counts_per_day(spark: SparkSession, root: str) -> DataFrame:
 def log_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Log lines with collector re-deliveries removed."""
     return logs.dedup_lines(_t(spark, root, "log_lines"))
+
+
+# Sketches -----------------------------------------------------------------------------------
+
+
+def approx_distinct_products_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct products and exact lines per calendar day."""
+    return approx.distinct_products_per_day(_t(spark, root, "sales_data"))
+
+
+def approx_distinct_clients_per_district(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct clients and exact links per district of the linked account."""
+    return approx.distinct_clients_per_district(_t(spark, root, "disp"), _t(spark, root, "account"))
+
+
+def approx_median_amount_per_account(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median movement amount per account."""
+    return approx.median_amount_per_account(_t(spark, root, "trans"))
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate amount quantiles per movement type."""
+    return approx.amount_quantiles(_t(spark, root, "trans"))
+
+
+def approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products with at least one percent of all named sale lines."""
+    return approx.heavy_products(_t(spark, root, "sales_data"))
