@@ -49,3 +49,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/ledgerline/{job}/{uuid.uuid4().hex}"
+
+
+# For streaming jobs with large state (seen ids, per-key aggregates): keep state in RocksDB on
+# local disk of each executor, with changes uploaded to the checkpoint folder.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}

@@ -71,12 +71,22 @@ def read_csv_null_tokens(
     text columns included; the remaining text is cast to the schema's types by column name.
     Text a numeric column cannot hold fails the job.
     """
-    if isinstance(schema, str):
-        schema = T._parse_datatype_string(schema)
     raw = spark.read.options(**_CSV_READ).options(inferSchema="false").csv(path)
+    return apply_null_tokens(raw, schema, null_tokens)
+
+
+def apply_null_tokens(
+    raw: DataFrame, schema: T.StructType | str, null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
+    """Select ``schema``'s columns from text columns: null tokens become null, the rest is cast.
+
+    Works on batch and streaming frames alike.
+    """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
-        raise ValueError(f"CSV at {path} lacks columns {missing}; header is {raw.columns}")
+        raise ValueError(f"input lacks columns {missing}; it has {raw.columns}")
     tokens = list(null_tokens)
     cols = []
     for field in schema.fields:
