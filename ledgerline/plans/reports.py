@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import approx, bank, hourly, logs, sales
+from ledgerline.operators import approx, bank, hourly, households, logs, sales
 from ledgerline.sources.tables import read_table
 
 
@@ -260,3 +260,11 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
     """Products with at least one percent of all named sale lines."""
     return approx.heavy_products(_t(spark, root, "sales_data"))
+
+
+# Graph --------------------------------------------------------------------------------------
+
+
+def client_households(spark: SparkSession, root: str) -> DataFrame:
+    """Clients grouped into households of shared accounts (needs ``spark.checkpoint.dir``)."""
+    return households.client_households(_t(spark, root, "disp"))
