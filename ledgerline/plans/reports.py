@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import approx, bank, hourly, households, logs, sales
+from ledgerline.operators import approx, bank, hourly, households, logs, models, sales
 from ledgerline.sources.tables import read_table
 
 
@@ -268,3 +268,40 @@ def approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
 def client_households(spark: SparkSession, root: str) -> DataFrame:
     """Clients grouped into households of shared accounts (needs ``spark.checkpoint.dir``)."""
     return households.client_households(_t(spark, root, "disp"))
+
+
+# Models -------------------------------------------------------------------------------------
+
+
+def loan_default_model(spark: SparkSession, root: str) -> DataFrame:
+    """Running loans scored by their modelled probability of going bad."""
+    features = models.loan_features(
+        _t(spark, root, "loan"),
+        _t(spark, root, "account"),
+        _t(spark, root, "trans"),
+        _t(spark, root, "disp"),
+        _t(spark, root, "client_data"),
+        _t(spark, root, "district_data"),
+    )
+    return models.loan_default_scores(features)
+
+
+def daily_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily hourly-sales totals forecast for four weeks past the last day in the data."""
+    return models.hourly_sales_forecast(_t(spark, root, "hourly_sales"))
+
+
+def trans_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every movement with a robust score of how unusual its amount is for its account."""
+    return models.transaction_anomaly_scores(_t(spark, root, "trans"))
+
+
+def client_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Clients clustered by account activity into four segments."""
+    activity = models.client_activity(
+        _t(spark, root, "client_data"),
+        _t(spark, root, "disp"),
+        _t(spark, root, "trans"),
+        _t(spark, root, "loan"),
+    )
+    return models.client_segments(activity)[1]
