@@ -4,6 +4,7 @@ from ledgerline.functions.columns import (
     LOG_KEYWORDS,
     ascii_lower,
     ascii_upper,
+    date_then_id_key,
     day_key,
     has_keyword,
     key_value_line,
@@ -23,6 +24,7 @@ __all__ = [
     "LOG_KEYWORDS",
     "ascii_lower",
     "ascii_upper",
+    "date_then_id_key",
     "day_key",
     "has_keyword",
     "key_value_line",

@@ -130,3 +130,16 @@ def key_value_line(key: ColumnOrName, value: ColumnOrName) -> Column:
 def sum_where(cond: Column, value: ColumnOrName) -> Column:
     """Sum of ``value`` over rows where ``cond`` holds, as DOUBLE; null when nothing is summed."""
     return F.sum(F.when(cond, _col(value))).cast("double")
+
+
+def date_then_id_key(date: ColumnOrName, row_id: ColumnOrName) -> Column:
+    """One exact DECIMAL(38,0) sort key ordering rows by ``date``, then by a BIGINT ``row_id``.
+
+    ``max_by(value, date_then_id_key(...))`` picks the value of the latest row. A struct key would
+    do the same, but a struct in the aggregation buffer forces a sort-based aggregate, which
+    sorts every input row; the packed decimal keeps the hash aggregate with map-side combining.
+    Days since 1970 are scaled by 10^20, which exceeds the 2^64 span of the shifted id.
+    """
+    days = F.unix_date(_col(date)).cast("decimal(38,0)")
+    shifted = _col(row_id).cast("decimal(38,0)") + F.lit(str(2**63)).cast("decimal(38,0)")
+    return days * F.lit(str(10**20)).cast("decimal(38,0)") + shifted

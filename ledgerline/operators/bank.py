@@ -19,7 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import money_mean, money_sum, month_key, sum_where
+from ledgerline.functions.columns import (
+    date_then_id_key,
+    money_mean,
+    money_sum,
+    month_key,
+    sum_where,
+)
 from ledgerline.sources.tables import require_columns
 
 
@@ -177,7 +183,7 @@ FROM trans GROUP BY date
 def _last_balance() -> F.Column:
     # Balance of the latest movement; on equal dates the larger trans_id is the later one.
     # max_by is an ordinary (partially aggregated) aggregate, unlike a window per account.
-    return F.max_by("balance", F.struct("date", "trans_id"))
+    return F.max_by("balance", date_then_id_key("date", "trans_id"))
 
 
 def monthly_account_statement(trans: DataFrame) -> DataFrame:
@@ -572,11 +578,12 @@ FROM trans
 def deduplicate_transactions(trans: DataFrame) -> DataFrame:
     """One row per ``trans_id``: re-delivered copies removed, every column kept.
 
-    Deduplication is a partial aggregation on the id, so copies are dropped map-side before
-    the shuffle.
+    Rows sharing a ``trans_id`` are whole copies, so the distinct whole rows are exactly one per
+    id. Whole-row distinct is a hash aggregate that drops copies map-side before the shuffle
+    (keeping "any row" per id would force a sort-based aggregate over every row).
     """
     require_columns(trans, ["trans_id"], "trans")
-    return trans.dropDuplicates(["trans_id"])
+    return trans.distinct()
 
 
 TRANS_DEDUPLICATED_SQL = "SELECT DISTINCT * FROM trans"

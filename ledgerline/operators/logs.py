@@ -123,7 +123,9 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
     the same text on different line numbers is kept.
     """
     require_columns(lines, ["log_file", "line_no", "value"], "log lines")
-    return lines.select("log_file", "line_no", "value").dropDuplicates(["log_file", "line_no"])
+    # Whole-row distinct keeps a hash aggregate (keeping "any value" per key would not), and
+    # copies are dropped map-side before the shuffle.
+    return lines.select("log_file", "line_no", "value").distinct()
 
 
 LOG_LINE_DEDUP_SQL = "SELECT DISTINCT log_file, line_no, value FROM log_lines"

@@ -120,7 +120,9 @@ def loan_default_pipeline(reg_param: float = 0.01) -> Pipeline:
             Imputer(inputCols=cols, outputCols=imputed, strategy="median"),
             VectorAssembler(inputCols=imputed, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param),
+            LogisticRegression(
+                featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50
+            ),
         ]
     )
 
@@ -131,6 +133,8 @@ def loan_default_scores(features: DataFrame, reg_param: float = 0.01) -> DataFra
     Returns ``loan_id``, ``account_id``, ``status`` and ``default_probability``, the model's
     probability that the loan goes bad.
     """
+    # The optimiser passes over the features many times; keep them instead of re-joining.
+    features = features.persist()
     model = loan_default_pipeline(reg_param).fit(features)
     running = features.where(F.col("status").isin(*RUNNING_LOAN_STATUSES))
     return model.transform(running).select(
@@ -357,7 +361,8 @@ def _with_logs(activity: DataFrame) -> DataFrame:
 
 def client_segments(activity: DataFrame, k: int = 4, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
     """Fit k-means segments on client activity; return the model and one row per client."""
-    prepared = _with_logs(activity)
+    # k-means passes over the clients many times; keep the prepared rows instead of re-joining.
+    prepared = _with_logs(activity).persist()
     model = segment_pipeline(k, seed).fit(prepared)
     out = model.transform(prepared).select(
         "client_id", F.col("segment").cast("int").alias("segment"), *SEGMENT_FEATURES

@@ -159,3 +159,22 @@ def test_log_counts_before_and_after_files(spark, scratch):
     with open(os.path.join(source, "b.log"), "w") as f:
         f.write("WARNING z\n")
     assert tuple(running.maintain_log_keyword_counts(*args).first()) == (2, 1, 2)
+
+
+def test_load_metrics_into_a_database_table(spark, scratch):
+    from ledgerline.sources import JdbcConnection
+    from ledgerline.streaming.targets import JdbcAppendTarget
+
+    conn = JdbcConnection(
+        url="jdbc:derby:memory:metrics_test;create=true",
+        driver="org.apache.derby.iapi.jdbc.AutoloadedDriver",
+        push_down_predicate=False,
+    )
+    incoming = os.path.join(scratch, "in")
+    _drop(incoming, "a.csv", [("2024-01-02 10:00:00", "5.00"), ("2024-01-01 09:00:00", "3.00")],
+          dt.datetime(2024, 1, 3))
+    target = JdbcAppendTarget(conn, "sales_metrics")
+    ck = os.path.join(scratch, "ck")
+    hourly_loads.load_metrics(spark, incoming, ck, target, RUN_TS)
+    out = hourly_loads.load_metrics(spark, incoming, ck, target, RUN_TS)
+    assert _rows(out, "total_sales", "average_sales") == [(3.0, 3.0)]
