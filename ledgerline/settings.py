@@ -31,16 +31,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs put every intermediate they keep (lineage cuts, streaming checkpoints, run outputs of
     the packaged entry points) under this folder, so that a lost executor or a restarted driver
-    can find them again. Raises when the setting is missing: a machine-local fallback would not
-    survive on a cluster.
+    can find them again. When the setting is missing, the jobs use ``_checkpoints`` under the
+    session's warehouse folder, the shared location the cluster keeps managed tables in, and
+    register it as the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -117,6 +117,9 @@ def test_jdbc_overwrite_append_quoted_and_partitioned(spark):
     assert read_jdbc(spark, conn, "items").count() == 40
     parted = read_jdbc(spark, conn, "items", "id", 0, 20, 4)
     assert parted.rdd.getNumPartitions() == 4 and parted.count() == 40
+    # Bounds asked from the database; every row is still read.
+    auto = read_jdbc(spark, conn, "items", '"id"', num_partitions=3)
+    assert auto.rdd.getNumPartitions() == 3 and auto.count() == 40
     write_jdbc(df, conn, '"Order_Data"', "overwrite")
     assert read_jdbc(spark, conn, '"Order_Data"').count() == 20
     # Spark creates the columns with quoted lower-case names.
@@ -124,6 +127,18 @@ def test_jdbc_overwrite_append_quoted_and_partitioned(spark):
     assert top.count() == 10
 
 
+def test_snapshot_from_a_database(spark, scratch):
+    conn = _derby("snapshot_source")
+    for name, n in (("trans", 30), ("order_data", 5)):
+        write_jdbc(spark.range(n).withColumnRenamed("id", "k"), conn, f'"{name}"', "overwrite")
+    read = bank_publish.jdbc_reader(spark, conn, partitioning={"trans": ('"k"', 4)})
+    report = bank_publish.snapshot_tables(
+        spark, read, scratch, {"trans": "trans", "order": "order_data"}
+    )
+    assert sorted(tuple(r) for r in report.collect()) == [
+        ("order", "order_data", 5), ("trans", "trans", 30)]
+
+
 def test_snapshot_twice_leaves_one_copy(spark, scratch):
     tables = {"a": spark.range(4), "b_data": spark.range(2)}
     report = bank_publish.snapshot_tables(
