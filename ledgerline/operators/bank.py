@@ -634,3 +634,34 @@ SELECT COALESCE(m.bank, s.bank) AS bank, COALESCE(transfers_in, 0) AS transfers_
        COALESCE(standing_orders, 0) AS standing_orders, order_amount
 FROM moves m FULL JOIN standing s ON m.bank = s.bank
 """
+
+
+def account_daily_balances(trans: DataFrame) -> DataFrame:
+    """Per account and day with movements: count, credits, debits and the closing balance.
+
+    The closing balance is the balance after the day's last movement (largest ``trans_id``);
+    null if that row's balance is null. Feeds statements and overdraft reporting.
+    """
+    require_columns(trans, ["account_id", "date", "trans_id", "type", "amount", "balance"], "trans")
+    return (
+        trans.where(F.col("account_id").isNotNull())
+        .groupBy("account_id", "date")
+        .agg(
+            F.count(F.lit(1)).alias("trans_count"),
+            sum_where(_credit(), "amount").alias("credit_total"),
+            sum_where(_debit(), "amount").alias("debit_total"),
+            _last_balance().alias("closing_balance"),
+        )
+    )
+
+
+ACCOUNT_DAILY_BALANCES_SQL = """
+WITH ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY account_id, date ORDER BY trans_id DESC) AS rn
+  FROM trans WHERE account_id IS NOT NULL)
+SELECT account_id, date, COUNT(*) AS trans_count,
+       CAST(SUM(amount) FILTER (WHERE type = 'credit') AS DOUBLE) AS credit_total,
+       CAST(SUM(amount) FILTER (WHERE type = 'debit') AS DOUBLE) AS debit_total,
+       MAX(CASE WHEN rn = 1 THEN balance END) AS closing_balance
+FROM ranked GROUP BY account_id, date
+"""

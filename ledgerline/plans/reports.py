@@ -135,6 +135,11 @@ def trans_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return bank.trans_quality_report(_t(spark, root, "trans"), _t(spark, root, "account"))
 
 
+def account_daily_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and day: movements, credits, debits and closing balance."""
+    return bank.account_daily_balances(_t(spark, root, "trans"))
+
+
 def partner_bank_flows(spark: SparkSession, root: str) -> DataFrame:
     """Transfers and standing orders per partner bank."""
     return bank.partner_bank_flows(_t(spark, root, "trans"), _t(spark, root, "order_data"))
