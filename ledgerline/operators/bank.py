@@ -26,6 +26,7 @@ from ledgerline.functions.columns import (
     month_key,
     sum_where,
 )
+from ledgerline.operators.joins import enrich
 from ledgerline.sources.tables import require_columns
 
 
@@ -37,9 +38,7 @@ def client_accounts(client: DataFrame, disp: DataFrame) -> DataFrame:
     """
     require_columns(client, ["client_id"], "client")
     require_columns(disp, ["client_id", "account_id"], "disp")
-    return client.join(disp, client["client_id"] == disp["client_id"], "inner").select(
-        client["*"], disp["account_id"]
-    )
+    return enrich(client, disp, "client_id", ["account_id"])
 
 
 CLIENT_ACCOUNTS_SQL = """
@@ -58,11 +57,9 @@ def client_account_details(
     """
     require_columns(account, ["account_id", "district_id", "statement_freq", "date"], "account")
     links = client_accounts(client, disp)
-    extra = [account["district_id"].alias("account_district_id")] if account_district else []
-    extra += [account["statement_freq"], account["date"].alias("account_date")]
-    return links.join(account, links["account_id"] == account["account_id"], "inner").select(
-        links["*"], *extra
-    )
+    take = {"district_id": "account_district_id"} if account_district else {}
+    take.update({"statement_freq": "statement_freq", "date": "account_date"})
+    return enrich(links, account, "account_id", take)
 
 
 CLIENT_ACCOUNT_DETAILS_SQL = """

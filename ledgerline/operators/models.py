@@ -111,7 +111,7 @@ def loan_features(
     )
 
 
-def loan_default_pipeline(reg_param: float = 0.01) -> Pipeline:
+def loan_default_estimator(reg_param: float = 0.01) -> Pipeline:
     """Median imputation, standardisation and logistic regression on ``LOAN_FEATURES``."""
     cols = list(LOAN_FEATURES)
     imputed = [f"{c}_filled" for c in cols]
@@ -135,7 +135,7 @@ def loan_default_scores(features: DataFrame, reg_param: float = 0.01) -> DataFra
     """
     # The optimiser passes over the features many times; keep them instead of re-joining.
     features = features.persist()
-    model = loan_default_pipeline(reg_param).fit(features)
+    model = loan_default_estimator(reg_param).fit(features)
     running = features.where(F.col("status").isin(*RUNNING_LOAN_STATUSES))
     return model.transform(running).select(
         "loan_id",
@@ -148,7 +148,7 @@ def loan_default_scores(features: DataFrame, reg_param: float = 0.01) -> DataFra
 def held_out_auc(features: DataFrame, test_fraction: float = 0.3, seed: int = 7) -> float:
     """Area under the ROC curve of the loan model on a held-out share of the loans."""
     train, test = features.randomSplit([1 - test_fraction, test_fraction], seed=seed)
-    model: PipelineModel = loan_default_pipeline().fit(train)
+    model: PipelineModel = loan_default_estimator().fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
     return evaluator.evaluate(model.transform(test))
 
@@ -335,7 +335,7 @@ def client_activity(
     )
 
 
-def segment_pipeline(k: int = 4, seed: int = 7) -> Pipeline:
+def segment_estimator(k: int = 4, seed: int = 7) -> Pipeline:
     """log1p of the activity figures, standardised, then k-means."""
     logs_cols = [f"{c}_log" for c in SEGMENT_FEATURES]
     return Pipeline(
@@ -363,7 +363,7 @@ def client_segments(activity: DataFrame, k: int = 4, seed: int = 7) -> tuple[Pip
     """Fit k-means segments on client activity; return the model and one row per client."""
     # k-means passes over the clients many times; keep the prepared rows instead of re-joining.
     prepared = _with_logs(activity).persist()
-    model = segment_pipeline(k, seed).fit(prepared)
+    model = segment_estimator(k, seed).fit(prepared)
     out = model.transform(prepared).select(
         "client_id", F.col("segment").cast("int").alias("segment"), *SEGMENT_FEATURES
     )
