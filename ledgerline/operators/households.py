@@ -97,3 +97,22 @@ def client_households(disp: DataFrame, max_rounds: int = 100) -> DataFrame:
             "household_accounts",
         )
     )
+
+
+# The same households by plain SQL: the transitive closure of "shares an account with". It
+# lists every pair of clients in a household, so it only suits small tables, as a check.
+CLIENT_HOUSEHOLDS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT client_id, account_id FROM disp WHERE client_id IS NOT NULL),
+neighbours AS (
+  SELECT DISTINCT a.client_id AS src, b.client_id AS dst
+  FROM links a JOIN links b ON a.account_id = b.account_id),
+reach(client_id, other) AS (
+  SELECT src, dst FROM neighbours
+  UNION
+  SELECT r.client_id, n.dst FROM reach r JOIN neighbours n ON r.other = n.src)
+SELECT r.client_id, MIN(r.other) AS household_id, COUNT(DISTINCT r.other) AS household_size,
+       COUNT(DISTINCT l.account_id) AS household_accounts
+FROM reach r JOIN links l ON l.client_id = r.other
+GROUP BY r.client_id
+"""

@@ -2,8 +2,8 @@
 
 import pytest
 
-from ledgerline.operators.households import client_households
-from tests.compare import data_dir, duck
+from ledgerline.operators.households import CLIENT_HOUSEHOLDS_SQL, client_households
+from tests.compare import assert_same, data_dir, duck
 
 
 def _union_find(pairs):
@@ -55,3 +55,12 @@ def test_long_chain_and_repeats(spark):
     rows = [(c, a) for c, a in pairs] + [(None, 1000)]
     disp = spark.createDataFrame(rows, "client_id bigint, account_id bigint").repartition(5)
     _check(client_households(disp), pairs)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_households_match_sql(spark, folder):
+    root = data_dir(folder)
+    con = duck(root)
+    disp = spark.read.parquet(f"{root}/disp.parquet")
+    cols = [d[0] for d in con.execute(CLIENT_HOUSEHOLDS_SQL).description]
+    assert_same(client_households(disp), con, CLIENT_HOUSEHOLDS_SQL, cols)
