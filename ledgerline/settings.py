@@ -16,7 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Shuffle partitions are sized at run time: set spark.sql.shuffle.partitions high enough for
+    # the largest shuffle (input bytes / 128 MiB) and let adaptive execution merge small ones.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
 }
 
 

@@ -23,7 +23,7 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_CSV_READ = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
+_CSV_READ = {"header": "true", "escape": '"', "mode": "FAILFAST"}
 _CSV_WRITE = {
     "header": "true",
     "escape": '"',
@@ -43,6 +43,7 @@ def read_csv(
     path: str,
     schema: T.StructType | str | None = None,
     prefer_decimal: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Scan CSV files with a header row.
 
@@ -50,9 +51,10 @@ def read_csv(
     schema for large inputs). Numbers with a fraction infer as exact decimals unless
     ``prefer_decimal`` is false, and inferred 32-bit integers are widened to BIGINT so products
     of whole numbers cannot overflow. With ``schema``, columns are bound by header name, not
-    position, and a header that does not match fails the read.
+    position, and a header that does not match fails the read. Set ``multi_line`` only when
+    quoted fields may hold line breaks: it stops Spark from splitting a file across tasks.
     """
-    reader = spark.read.options(**_CSV_READ)
+    reader = spark.read.options(**_CSV_READ).option("multiLine", str(multi_line).lower())
     if schema is None:
         df = reader.options(inferSchema="true", prefersDecimal=str(prefer_decimal).lower()).csv(path)
         return widen_integrals(df, *df.columns)
@@ -64,6 +66,7 @@ def read_csv_null_tokens(
     path: str,
     schema: T.StructType | str,
     null_tokens: Sequence[str] = NULL_TOKENS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Scan CSV files with a header, reading any of ``null_tokens`` as null, then apply ``schema``.
 
@@ -71,7 +74,11 @@ def read_csv_null_tokens(
     text columns included; the remaining text is cast to the schema's types by column name.
     Text a numeric column cannot hold fails the job.
     """
-    raw = spark.read.options(**_CSV_READ).options(inferSchema="false").csv(path)
+    raw = (
+        spark.read.options(**_CSV_READ)
+        .options(inferSchema="false", multiLine=str(multi_line).lower())
+        .csv(path)
+    )
     return apply_null_tokens(raw, schema, null_tokens)
 
 
