@@ -178,3 +178,32 @@ def test_load_metrics_into_a_database_table(spark, scratch):
     hourly_loads.load_metrics(spark, incoming, ck, target, RUN_TS)
     out = hourly_loads.load_metrics(spark, incoming, ck, target, RUN_TS)
     assert _rows(out, "total_sales", "average_sales") == [(3.0, 3.0)]
+
+
+def test_running_revenue_with_the_rocksdb_state_store(spark, scratch):
+    from ledgerline.settings import STREAMING_CONF
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, STREAMING_CONF[key])
+    try:
+        rows = [(dt.datetime(2024, 1, 1 + i % 3, 9), "tea" if i % 2 else None, "1.50", i % 4)
+                for i in range(60)]
+        lines = spark.createDataFrame(
+            rows, "date timestamp_ntz, product_name string, price string, quantity int"
+        ).withColumn("price", F.col("price").cast("decimal(18,2)"))
+        files = _parts(spark, lines, os.path.join(scratch, "pending"), 3)
+        source = os.path.join(scratch, "in")
+        schema = "date timestamp_ntz, product_name string, price decimal(18,2), quantity int"
+        args = (spark, source, schema, os.path.join(scratch, "t"), os.path.join(scratch, "ck"))
+        _arrive(files[:1], source)
+        running.maintain_daily_product_revenue(*args)
+        _arrive(files[1:], source)
+        got = running.maintain_daily_product_revenue(*args)
+        from ledgerline.operators.sales import daily_product_revenue
+
+        want = daily_product_revenue(lines)
+        assert _rows(got, "date", "product_name", "total_sales") == _rows(
+            want, "date", "product_name", "total_sales")
+    finally:
+        spark.conf.set(key, before)
