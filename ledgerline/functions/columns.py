@@ -143,3 +143,16 @@ def date_then_id_key(date: ColumnOrName, row_id: ColumnOrName) -> Column:
     days = F.unix_date(_col(date)).cast("decimal(38,0)")
     shifted = _col(row_id).cast("decimal(38,0)") + F.lit(str(2**63)).cast("decimal(38,0)")
     return days * F.lit(str(10**20)).cast("decimal(38,0)") + shifted
+
+
+# Full-width forms of the printable ASCII characters (U+FF01..U+FF5E) and their ASCII
+# counterparts (U+0021..U+007E), in the same order, built from the fixed offset between them.
+FULL_WIDTH_ASCII = "".join(chr(c) for c in range(0xFF01, 0xFF5F))
+HALF_WIDTH_ASCII = "".join(chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F))
+
+
+def fold_product_name(c: ColumnOrName) -> Column:
+    """A spelling-insensitive product key: full-width letters and digits folded to ASCII,
+    ASCII letters lower-cased and surrounding spaces removed."""
+    folded = F.translate(_col(c), FULL_WIDTH_ASCII, HALF_WIDTH_ASCII)
+    return F.trim(ascii_lower(folded))

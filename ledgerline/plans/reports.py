@@ -178,6 +178,11 @@ def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     return sales.top_products_by_revenue(_t(spark, root, "sales_data"))
 
 
+def product_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Products sold under several spellings, with their combined lines and revenue."""
+    return sales.product_name_variants(_t(spark, root, "sales_data"))
+
+
 def sales_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Sale lines with a missing key or measure, with the reason."""
     return sales.sales_rejected_rows(_t(spark, root, "sales_data"))
