@@ -3,8 +3,8 @@
 Each job reads a folder as a file stream with a fixed schema and keeps its aggregate in
 Spark's state store, which lives in the checkpoint folder: a restarted job resumes from the last
 committed batch, so no row is counted twice and none is skipped. Every micro-batch emits the new
-values of the keys it changed (``update`` output mode), and those are written to a
-``KeyedChangelog`` by key. The target table is the latest value of every key.
+values of the keys it changed (``update`` output mode), and those rows replace the stored rows
+of the same keys in a ``KeyedTable``, which always holds one row per key.
 
 The jobs run with ``availableNow``: they process everything that has arrived, in bounded
 micro-batches, and stop. A scheduler calls them again when more files have landed; the
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.columns import day_key, keyword_count_columns, line_total
-from ledgerline.streaming.targets import KeyedChangelog
+from ledgerline.streaming.targets import KeyedTable
 
 
 def file_stream(
@@ -38,14 +38,12 @@ def file_stream(
     return reader.load(source_dir)
 
 
-def run_updates_to_changelog(
-    updates: DataFrame, changelog: KeyedChangelog, checkpoint: str
-) -> StreamingQuery:
-    """Run a streaming aggregate until the arrived input is consumed, storing changed keys."""
+def run_updates_into(updates: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
+    """Run a streaming aggregate until the arrived input is consumed, upserting changed keys."""
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: changelog.write_batch(batch, batch_id))
+        .foreachBatch(lambda batch, batch_id: table.upsert(batch))
         .trigger(availableNow=True)
         .start()
     )
@@ -90,10 +88,10 @@ def maintain_daily_product_revenue(
     spark: SparkSession, source_dir: str, schema: str, target: str, checkpoint: str
 ) -> DataFrame:
     """Keep daily product revenue current over the sale-line files in ``source_dir``."""
-    changelog = KeyedChangelog(target, ("date", "product_name"))
+    table = KeyedTable(target, ("date", "product_name"))
     updates = daily_product_revenue_updates(file_stream(spark, source_dir, schema))
-    run_updates_to_changelog(updates, changelog, checkpoint)
-    return changelog.current(
+    run_updates_into(updates, table, checkpoint)
+    return table.current(
         spark, "date string, product_name string, total_sales double"
     )
 
@@ -102,20 +100,20 @@ def maintain_trans_counts(
     spark: SparkSession, source_dir: str, schema: str, target: str, checkpoint: str
 ) -> DataFrame:
     """Keep movement counts per account current over the movement files in ``source_dir``."""
-    changelog = KeyedChangelog(target, ("account_id",))
+    table = KeyedTable(target, ("account_id",))
     updates = trans_count_updates(file_stream(spark, source_dir, schema))
-    run_updates_to_changelog(updates, changelog, checkpoint)
-    return changelog.current(spark, "account_id bigint, count bigint")
+    run_updates_into(updates, table, checkpoint)
+    return table.current(spark, "account_id bigint, count bigint")
 
 
 def maintain_balance_alerts(
     spark: SparkSession, source_dir: str, schema: str, target: str, checkpoint: str
 ) -> DataFrame:
     """Keep one alert row per account whose balance went below zero."""
-    changelog = KeyedChangelog(target, ("account_id",))
+    table = KeyedTable(target, ("account_id",))
     updates = balance_alert_updates(file_stream(spark, source_dir, schema))
-    run_updates_to_changelog(updates, changelog, checkpoint)
-    return changelog.current(
+    run_updates_into(updates, table, checkpoint)
+    return table.current(
         spark,
         "account_id bigint, first_negative_date date, negative_rows bigint, "
         "lowest_balance decimal(18,2)",
@@ -126,10 +124,10 @@ def maintain_log_keyword_counts(
     spark: SparkSession, source_dir: str, target: str, checkpoint: str
 ) -> DataFrame:
     """Keep keyword line counts current over the text log files arriving in ``source_dir``."""
-    changelog = KeyedChangelog(target, ())
+    table = KeyedTable(target, ())
     lines = file_stream(spark, source_dir, "value string", file_format="text")
-    run_updates_to_changelog(log_keyword_updates(lines), changelog, checkpoint)
-    current = changelog.current(spark, "error bigint, warning bigint, info bigint")
+    run_updates_into(log_keyword_updates(lines), table, checkpoint)
+    current = table.current(spark, "error bigint, warning bigint, info bigint")
     # Before any file has arrived the counts are zeros, as for an empty log.
     zeros = spark.createDataFrame([(0, 0, 0)], "error bigint, warning bigint, info bigint")
     return current.unionByName(zeros).agg(

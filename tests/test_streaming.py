@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.streaming import hourly_loads, running
-from ledgerline.streaming.targets import KeyedChangelog, ParquetAppendTarget
+from ledgerline.streaming.targets import KeyedTable, ParquetAppendTarget
 
 RUN_TS = dt.datetime(2024, 8, 1)
 
@@ -104,14 +104,17 @@ def test_merge_daily_metrics_late_lines_and_replay(spark, scratch):
     assert _rows(again, "date", "total_sales", "average_sales", "files") == want
 
 
-def test_changelog_replay_and_latest_value(spark, scratch):
-    log = KeyedChangelog(os.path.join(scratch, "log"), ("k",))
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
-    log.write_batch(first, 0)
-    second = spark.createDataFrame([("a", 5)], "k string, v long")
-    log.write_batch(second, 1)
-    log.write_batch(second, 1)
-    assert _rows(log.current(spark), "k", "v") == [("a", 5), ("b", 2)]
+def test_keyed_table_upsert_and_replay(spark, scratch):
+    table = KeyedTable(os.path.join(scratch, "t"), ("k", "j"), buckets=4)
+    first = spark.createDataFrame(
+        [("a", 1, 1), ("b", 1, 2), (None, 1, 3), ("c", None, 4)], "k string, j int, v long"
+    )
+    table.upsert(first)
+    second = spark.createDataFrame([("a", 1, 5), (None, 1, 6), ("d", 2, 7)], "k string, j int, v long")
+    table.upsert(second)
+    table.upsert(second)
+    assert _rows(table.current(spark, "k string, j int, v long"), "k", "j", "v") == [
+        ("a", 1, 5), ("b", 1, 2), ("c", None, 4), ("d", 2, 7), (None, 1, 6)]
 
 
 def _parts(spark, df, folder, n):
