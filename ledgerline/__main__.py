@@ -1,4 +1,4 @@
-"""Command line for scheduled runs: ``spark-submit -m ledgerline`` style entry points.
+"""Command line for scheduled runs (``python -m ledgerline``, or ``spark-submit`` of this file).
 
     python -m ledgerline report daily_product_revenue --tables DIR --out DIR [--format csv]
     python -m ledgerline snapshot --tables DIR --out DIR
@@ -26,7 +26,9 @@ from ledgerline.sources.jdbc import JdbcConnection
 REPORTS = sorted(
     name
     for name, fn in vars(reports).items()
-    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == reports.__name__
+    if callable(fn)
+    and not name.startswith("_")
+    and getattr(fn, "__module__", "") == reports.__name__
 )
 
 

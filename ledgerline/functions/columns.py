@@ -62,7 +62,7 @@ def parse_wall_clock(c: ColumnOrName, formats: Sequence[str] = ()) -> Column:
 
 
 def written_day(c: ColumnOrName, formats: Sequence[str] = ()) -> Column:
-    """The calendar day written in time text, as ``yyyy-MM-dd``; fails on text that is not a time."""
+    """The calendar day written in time text, as ``yyyy-MM-dd``; fails on non-time text."""
     return day_key(parse_wall_clock(c, formats))
 
 
@@ -116,7 +116,7 @@ def has_keyword(c: ColumnOrName, word: str) -> Column:
 
 
 def keyword_count_columns(c: ColumnOrName, keywords: Iterable[str] = LOG_KEYWORDS) -> list[Column]:
-    """One ``count_if`` aggregate per keyword, named after the keyword; null text counts for none."""
+    """One ``count_if`` aggregate per keyword, named after it; null text counts for none."""
     return [
         F.count_if(F.coalesce(has_keyword(c, k), F.lit(False))).alias(k) for k in keywords
     ]

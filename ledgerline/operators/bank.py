@@ -49,7 +49,7 @@ SELECT c.*, d.account_id FROM client_data c JOIN disp d ON c.client_id = d.clien
 def client_account_details(
     client: DataFrame, disp: DataFrame, account: DataFrame, account_district: bool = False
 ) -> DataFrame:
-    """Client-account links with the account's ``statement_freq`` and ``date`` (as ``account_date``).
+    """Client-account links with the account's ``statement_freq`` and ``date`` as ``account_date``.
 
     With ``account_district`` the account's own district is added as ``account_district_id``,
     before ``statement_freq``; the client's ``district_id`` keeps its name, so no two columns
@@ -99,7 +99,7 @@ SELECT CAST(SUM(amount) AS DOUBLE) / NULLIF(COUNT(amount), 0) AS avg_amount FROM
 
 
 def account_totals(trans: DataFrame, include_avg_amount: bool = False) -> DataFrame:
-    """Per ``account_id``: ``total_amount`` (sum), optionally ``avg_amount``, and ``avg_balance``."""
+    """Per ``account_id``: ``total_amount``, optionally ``avg_amount``, and ``avg_balance``."""
     require_columns(trans, ["account_id", "amount", "balance"], "trans")
     aggs = [money_sum("amount").alias("total_amount")]
     if include_avg_amount:

@@ -224,7 +224,8 @@ def daily_sales_forecast(
     span = history.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     # The span is a global aggregate, exactly one row: broadcasting it is bounded.
     keyed = history.withColumn("_k", F.lit(1))
-    days = _day_features(keyed.join(F.broadcast(span.withColumn("_k", F.lit(1))), "_k"), "first_day")
+    one_row = F.broadcast(span.withColumn("_k", F.lit(1)))
+    days = _day_features(keyed.join(one_row, "_k"), "first_day")
     days = days.checkpoint()
     n_days = days.count()
     check = validation_days or max(1, min(horizon_days, n_days // 4))
@@ -359,7 +360,9 @@ def _with_logs(activity: DataFrame) -> DataFrame:
     )
 
 
-def client_segments(activity: DataFrame, k: int = 4, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
+def client_segments(
+    activity: DataFrame, k: int = 4, seed: int = 7
+) -> tuple[PipelineModel, DataFrame]:
     """Fit k-means segments on client activity; return the model and one row per client."""
     # k-means passes over the clients many times; keep the prepared rows instead of re-joining.
     prepared = _with_logs(activity).persist()

@@ -56,7 +56,8 @@ def read_csv(
     """
     reader = spark.read.options(**_CSV_READ).option("multiLine", str(multi_line).lower())
     if schema is None:
-        df = reader.options(inferSchema="true", prefersDecimal=str(prefer_decimal).lower()).csv(path)
+        inferred = reader.options(inferSchema="true", prefersDecimal=str(prefer_decimal).lower())
+        df = inferred.csv(path)
         return widen_integrals(df, *df.columns)
     return reader.options(enforceSchema="false").schema(schema).csv(path)
 
