@@ -5,7 +5,7 @@ join, so the skew of the movements never reaches a join, and training runs on Sp
 distributed optimisers.
 
 - ``loan_default_scores``: logistic regression of bad loans (status B or D) on loan terms,
-  account activity, district and owner; running loans (C, D) are scored.
+  the account's history before the grant, district and owner; running loans (C, D) are scored.
 - ``daily_sales_forecast``: the best of a constant level, weekday levels, or trend plus weekday
   levels (chosen on the most recent days) for daily hourly-sales totals, projected over the
   days after the last day in the data, with a residual band.
@@ -36,8 +36,8 @@ RUNNING_LOAN_STATUSES = ("C", "D")
 # Loan features: numeric columns of ``loan_features``.
 LOAN_FEATURES = (
     "amount", "duration", "payments", "trans_count", "credit_total", "debit_total",
-    "avg_balance", "min_balance", "negative_rows", "users", "owner_age", "owner_female",
-    "avg_salary", "unemployment_rate", "inhabitants",
+    "avg_balance", "min_balance", "negative_rows", "history_days", "payment_to_credit", "users",
+    "owner_age", "owner_female", "avg_salary", "unemployment_rate", "inhabitants",
 )
 
 
@@ -58,6 +58,32 @@ def _account_activity(trans: DataFrame) -> DataFrame:
     )
 
 
+def _history_before_grant(loan: DataFrame, trans: DataFrame) -> DataFrame:
+    """Per loan, its account's movements dated before the loan was granted.
+
+    Later movements are left out: they are not known when a loan is decided, and a model
+    trained on them would learn the outcome from its own consequences. The loans are attached
+    to the movements with a size-checked broadcast (or salted join), so the busiest account's
+    movements are not funnelled into one task; the aggregate per loan then combines map-side.
+    """
+    grants = loan.select("account_id", "loan_id", F.col("date").alias("_granted"))
+    moves = trans.where(F.col("account_id").isNotNull()).select(
+        "account_id", "date", "type", "amount", "balance"
+    )
+    before = attach_per_key(moves, grants, "account_id", how="inner").where(
+        F.col("date") < F.col("_granted")
+    )
+    return before.groupBy("loan_id").agg(
+        F.count(F.lit(1)).alias("trans_count"),
+        sum_where(F.col("type") == "credit", "amount").alias("credit_total"),
+        sum_where(F.col("type") == "debit", "amount").alias("debit_total"),
+        money_mean("balance").alias("avg_balance"),
+        F.min("balance").cast("double").alias("min_balance"),
+        F.count_if(F.col("balance") < 0).alias("negative_rows"),
+        F.datediff(F.max("_granted"), F.min("date")).cast("double").alias("history_days"),
+    )
+
+
 def loan_features(
     loan: DataFrame,
     account: DataFrame,
@@ -66,7 +92,8 @@ def loan_features(
     client: DataFrame,
     district: DataFrame,
 ) -> DataFrame:
-    """One row per loan: its terms, its account's activity, users, owner and district."""
+    """One row per loan: its terms, its account's history before the grant, users, owner and
+    district."""
     users = disp.groupBy("account_id").agg(F.count(F.lit(1)).alias("users"))
     owners = (
         disp.where(F.col("type") == "OWNER")
@@ -84,10 +111,11 @@ def loan_features(
     )
     feats = (
         loan.join(places, "account_id", "left")
-        .join(_account_activity(trans), "account_id", "left")
+        .join(_history_before_grant(loan, trans), "loan_id", "left")
         .join(users, "account_id", "left")
         .join(owners, "account_id", "left")
     )
+    monthly_credit = F.col("credit_total") / F.greatest(F.col("history_days") / 30.0, F.lit(1.0))
     return feats.select(
         "loan_id",
         "account_id",
@@ -102,6 +130,8 @@ def loan_features(
         F.col("avg_balance"),
         F.col("min_balance"),
         F.coalesce(F.col("negative_rows"), F.lit(0)).cast("double").alias("negative_rows"),
+        F.coalesce(F.col("history_days"), F.lit(0.0)).alias("history_days"),
+        (F.col("payments").cast("double") / monthly_credit).alias("payment_to_credit"),
         F.coalesce(F.col("users"), F.lit(0)).cast("double").alias("users"),
         (F.datediff(F.col("date"), F.col("owner_birth_date")) / F.lit(365.25)).alias("owner_age"),
         F.col("owner_female"),

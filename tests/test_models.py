@@ -23,7 +23,8 @@ def test_loan_model_learns_a_clear_signal(spark):
         negative = rng.gauss(30 if bad else 5, 6)
         status = rng.choice("BD") if bad else rng.choice("AC")
         rows.append((i, i, status, 1.0 if bad else 0.0, rng.uniform(1e4, 5e5), 24.0, 1e3,
-                     200.0, 1e5, 9e4, 5e3, -1e3, negative, 1.0, 40.0, 0.0, 1e4, 3.0, 1e5))
+                     200.0, 1e5, 9e4, 5e3, -1e3, negative, 700.0, 0.2, 1.0, 40.0, 0.0, 1e4,
+                     3.0, 1e5))
     cols = ["loan_id", "account_id", "status", "label", *models.LOAN_FEATURES]
     features = spark.createDataFrame(rows, cols)
     assert models.held_out_auc(features) > 0.85
@@ -125,3 +126,30 @@ def test_segments_assign_each_client_to_its_nearest_centre(spark):
     for r in scaled:
         d = ((centres - np.array(r["f"])) ** 2).sum(axis=1)
         assert d[r["segment"]] == pytest.approx(d.min())
+
+
+def test_loan_model_beats_chance_on_held_out_loans(spark):
+    root = data_dir("sf0.1")
+    tables = {n: spark.read.parquet(f"{root}/{n}.parquet") for n in
+              ("loan", "account", "trans", "disp", "client_data", "district_data")}
+    features = models.loan_features(
+        tables["loan"], tables["account"], tables["trans"], tables["disp"],
+        tables["client_data"], tables["district_data"],
+    ).persist()
+    assert models.held_out_auc(features, seed=1) > 0.55
+
+
+def test_loan_history_stops_at_the_grant(spark):
+    # Made-up account with movements before and after its loan was granted.
+    loan = spark.createDataFrame([(1, 10, dt.date(2020, 6, 1))], "loan_id long, account_id long, date date")
+    trans = spark.createDataFrame(
+        [(10, dt.date(2020, 1, 1), "credit", 100.0, -5.0),
+         (10, dt.date(2020, 5, 31), "debit", 40.0, 10.0),
+         (10, dt.date(2020, 6, 1), "credit", 999.0, -99.0),
+         (10, dt.date(2021, 1, 1), "debit", 999.0, -99.0)],
+        "account_id long, date date, type string, amount double, balance double",
+    ).withColumn("amount", F.col("amount").cast("decimal(18,2)")).withColumn(
+        "balance", F.col("balance").cast("decimal(18,2)"))
+    row = models._history_before_grant(loan, trans).first()
+    assert (row["trans_count"], row["credit_total"], row["debit_total"]) == (2, 100.0, 40.0)
+    assert (row["min_balance"], row["negative_rows"], row["history_days"]) == (-5.0, 1, 152.0)
