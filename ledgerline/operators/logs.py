@@ -116,6 +116,27 @@ FROM p GROUP BY 1, 2
 """
 
 
+def keyword_counts_per_day(lines: DataFrame, keywords: Sequence[str] = LOG_KEYWORDS) -> DataFrame:
+    """Per day written at the head of the line: its lines and the keyword line counts.
+
+    Lines that do not open with a timestamp and level form one group with a null day. Tracks
+    error and warning rates over time.
+    """
+    require_columns(lines, ["value"], "log lines")
+    v = F.col("value")
+    day = F.when(F.coalesce(v.rlike(LINE_HEAD), F.lit(False)), F.regexp_extract(v, LINE_HEAD, 1))
+    return lines.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), *keyword_count_columns("value", keywords)
+    )
+
+
+LOG_KEYWORD_COUNTS_PER_DAY_SQL = f"""
+SELECT CASE WHEN regexp_matches(value, '{LINE_HEAD}') THEN regexp_extract(value, '{LINE_HEAD}', 1)
+       END AS day, COUNT(*) AS lines, {_keyword_sql(LOG_KEYWORDS)}
+FROM log_lines GROUP BY 1
+"""
+
+
 def dedup_lines(lines: DataFrame) -> DataFrame:
     """Each (``log_file``, ``line_no``) once: lines the collector shipped twice are dropped.
 

@@ -234,6 +234,11 @@ def log_keyword_counts_per_file(spark: SparkSession, root: str) -> DataFrame:
     return logs.keyword_counts_per_file(_t(spark, root, "log_lines"))
 
 
+def log_keyword_counts_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword line counts per day written in the lines."""
+    return logs.keyword_counts_per_day(_t(spark, root, "log_lines"))
+
+
 def log_level_counts_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Lines per day and written log level."""
     return logs.level_counts_per_day(_t(spark, root, "log_lines"))
