@@ -33,6 +33,7 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     rows = [(1, 'a""b,c', "  padded "), (2, 'say "hi"', "x,y"), (3, None, ""), (4, "NA", "ü 中")]
     df = spark.createDataFrame(rows, "id bigint, a string, b string")
     path = write_csv(df, os.path.join(scratch, "out"))
+    write_csv(df, path)  # a second write replaces the first
     back = read_csv(spark, path, schema="id bigint, a string, b string")
     got = sorted(tuple(r) for r in back.collect())
     # Null and the empty string share an empty field, so both read back as null.
