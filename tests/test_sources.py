@@ -161,3 +161,20 @@ def test_export_empty_result_writes_header(spark, scratch):
     parts = [n for n in os.listdir(dest) if n.endswith(".csv")]
     content = "".join(open(os.path.join(dest, p)).read() for p in parts)
     assert content.splitlines() == ["id,name"]
+
+
+def test_connection_settings_from_environment_hide_the_password(monkeypatch):
+    # Made-up credentials for the test only.
+    monkeypatch.setenv("TESTDB_URL", "jdbc:postgresql://db.example:5432/bank")
+    monkeypatch.setenv("TESTDB_USER", "reporter")
+    monkeypatch.setenv("TESTDB_PASSWORD", "not-a-real-secret")
+    conn = JdbcConnection.from_env("TESTDB")
+    assert conn.options()["password"] == "not-a-real-secret"
+    assert "not-a-real-secret" not in repr(conn)
+    monkeypatch.delenv("TESTDB_URL")
+    try:
+        JdbcConnection.from_env("TESTDB")
+    except ValueError as err:
+        assert "TESTDB_URL" in str(err)
+    else:
+        raise AssertionError("a missing URL must fail")
