@@ -178,3 +178,22 @@ def test_connection_settings_from_environment_hide_the_password(monkeypatch):
         assert "TESTDB_URL" in str(err)
     else:
         raise AssertionError("a missing URL must fail")
+
+
+def test_null_token_reader_keeps_quoted_and_padded_text(spark, scratch):
+    df = spark.createDataFrame([('a""b,c', "  padded ", 1)], "a string, b string, n bigint")
+    path = write_csv(df, os.path.join(scratch, "q"))
+    back = read_csv_null_tokens(spark, path, "a STRING, b STRING, n BIGINT")
+    assert [tuple(r) for r in back.collect()] == [('a""b,c', "  padded ", 1)]
+
+
+def test_sales_report_from_csv_whole_numbers_and_tokens(spark, scratch):
+    path = os.path.join(scratch, "sales.csv")
+    with open(path, "w") as f:
+        f.write("date,product_name,price,quantity\n")
+        f.write("2024-01-01 09:00:00,big,100000,100000\n")
+        f.write("2024-01-01 10:00:00,NA,2,3\n2024-01-01 11:00:00,,1,1\n")
+    got = {(r[0], r[1]): r[2] for r in file_reports.sales_report(spark, path).collect()}
+    assert got == {("2024-01-01", "big"): 1e10, ("2024-01-01", "NA"): 6.0,
+                   ("2024-01-01", None): 1.0}
+    assert spark.range(1).count() == 1  # the session is still usable

@@ -210,3 +210,12 @@ def test_running_revenue_with_the_rocksdb_state_store(spark, scratch):
             want, "date", "product_name", "total_sales")
     finally:
         spark.conf.set(key, before)
+
+
+def test_header_only_drop_file_appends_nothing(spark, scratch):
+    incoming = os.path.join(scratch, "in")
+    _drop(incoming, "empty.csv", [], dt.datetime(2024, 1, 3))
+    target = ParquetAppendTarget(os.path.join(scratch, "metrics"))
+    out = hourly_loads.load_metrics(spark, incoming, os.path.join(scratch, "ck"), target, RUN_TS)
+    assert out.count() == 0
+    assert out.columns == ["execution_date_time", "total_sales", "average_sales", "batch_id"]
