@@ -197,3 +197,13 @@ def test_sales_report_from_csv_whole_numbers_and_tokens(spark, scratch):
     assert got == {("2024-01-01", "big"): 1e10, ("2024-01-01", "NA"): 6.0,
                    ("2024-01-01", None): 1.0}
     assert spark.range(1).count() == 1  # the session is still usable
+
+
+def test_append_names_only_the_frame_columns(spark):
+    conn = _derby("append_subset")
+    full = spark.createDataFrame([("first", "kept")], "record_value string, note string")
+    write_jdbc(full, conn, "data_record", "overwrite")
+    # A made-up constant row, as a scheduled insert would add it.
+    write_jdbc(spark.createDataFrame([("tick",)], "record_value string"), conn, "data_record")
+    rows = sorted(tuple(r) for r in read_jdbc(spark, conn, "data_record").collect())
+    assert rows == [("first", "kept"), ("tick", None)]
