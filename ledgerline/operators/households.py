@@ -80,6 +80,8 @@ def client_households(disp: DataFrame, max_rounds: int = 100) -> DataFrame:
         .select("client_id", "account_id")
         .distinct()
     )
+    # Every round joins the links; store them once instead of re-reading disp each round.
+    links = links.checkpoint()
     labels = household_labels(links, max_rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
     accounts = (

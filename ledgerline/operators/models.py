@@ -167,12 +167,16 @@ def loan_default_scores(features: DataFrame, reg_param: float = 0.01) -> DataFra
     features = features.persist()
     model = loan_default_estimator(reg_param).fit(features)
     running = features.where(F.col("status").isin(*RUNNING_LOAN_STATUSES))
-    return model.transform(running).select(
+    scores = model.transform(running).select(
         "loan_id",
         "account_id",
         "status",
         vector_to_array("probability")[1].alias("default_probability"),
     )
+    # Store the scores in the shared checkpoint folder, then release the cached features.
+    scores = scores.checkpoint(eager=True)
+    features.unpersist()
+    return scores
 
 
 def held_out_auc(features: DataFrame, test_fraction: float = 0.3, seed: int = 7) -> float:
@@ -400,4 +404,6 @@ def client_segments(
     out = model.transform(prepared).select(
         "client_id", F.col("segment").cast("int").alias("segment"), *SEGMENT_FEATURES
     )
+    out = out.checkpoint(eager=True)
+    prepared.unpersist()
     return model, out
