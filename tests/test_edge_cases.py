@@ -1,4 +1,7 @@
-"""Small hand-built tables with nulls, repeats, orphans and overlaps, and their known results."""
+"""Small hand-built tables with nulls, repeats, orphans and overlaps, and their known results.
+
+Every row in this module is made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Column expressions: time parsing, ASCII-only case folding, products and rendering."""
+"""Column expressions: time parsing, ASCII-only case folding, products and rendering.
+
+The values here are made up for the tests.
+"""
 
 import datetime as dt
 

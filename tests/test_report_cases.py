@@ -1,4 +1,7 @@
-"""Hand-built cases for the finer rules of the bank, sales and hourly reports."""
+"""Hand-built cases for the finer rules of the bank, sales and hourly reports.
+
+Every row in this module is made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Readers and writers: round trips, overwrite versus append, null tokens and empty inputs."""
+"""Readers and writers: round trips, overwrite versus append, null tokens and empty inputs.
+
+The rows and files written here are made up for the tests.
+"""
 
 import os
 

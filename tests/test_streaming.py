@@ -1,4 +1,7 @@
-"""Incremental jobs: each file once, restarts, replayed batches and late lines."""
+"""Incremental jobs: each file once, restarts, replayed batches and late lines.
+
+The drop files, movements and log lines written here are made up for the tests.
+"""
 
 import datetime as dt
 import os
