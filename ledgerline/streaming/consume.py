@@ -27,8 +27,10 @@ def arriving_files(
 ) -> DataFrame:
     """A stream over the files in ``source_dir`` (searched recursively), oldest first.
 
-    With ``archive_dir``, Spark moves each file there after the batch that read it commits;
-    otherwise handled files stay in place. ``options`` are passed to the file reader (for CSV,
+    With ``archive_dir``, Spark moves handled files there once the batch that read them has
+    committed (the move can trail by one batch); otherwise handled files stay in place. The
+    checkpoint, not the file's absence, is what keeps a file from being handled twice. Input
+    files are never deleted. ``options`` are passed to the file reader (for CSV,
     e.g. ``{"header": "true"}``).
     """
     reader = (
