@@ -9,6 +9,8 @@ Skew: one company account can hold a large share of all movements. Every mart th
 movements to accounts, clients or districts first aggregates ``trans`` per ``account_id``
 (a partial aggregation, so the hot account is combined map-side inside each task) and joins
 the per-account result, which has one row per account. No raw movement row is ever joined.
+The client-account links are row-level joins against tables with one row per key; a key that
+holds many links is split across tasks by adaptive execution's skew-join handling.
 
 Each ``*_SQL`` constant states the same result in plain SQL over the tables registered under
 their own names; the tests run it on an independent engine and compare.
