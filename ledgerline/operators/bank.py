@@ -238,6 +238,55 @@ def _per_account_activity(trans: DataFrame) -> DataFrame:
     )
 
 
+def district_monthly_flows(account: DataFrame, trans: DataFrame) -> DataFrame:
+    """Per branch district and month: movements, credits, debits and net flow of its accounts.
+
+    Movements are first combined per account and month (map-side), then each account-month
+    takes its account's district through a join with one row per account. Movements of
+    unknown accounts and accounts without a district are left out.
+    """
+    require_columns(trans, ["account_id", "date", "type", "amount"], "trans")
+    per_account_month = (
+        trans.where(F.col("account_id").isNotNull())
+        .groupBy("account_id", month_key("date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(F.when(_credit(), F.col("amount"))).alias("_credit"),
+            F.sum(F.when(_debit(), F.col("amount"))).alias("_debit"),
+        )
+    )
+    located = per_account_month.join(
+        account.where(F.col("district_id").isNotNull()).select("account_id", "district_id"),
+        "account_id",
+    )
+    agg = located.groupBy("district_id", "month").agg(
+        F.sum("_n").alias("trans_count"),
+        F.sum("_credit").alias("_credit"),
+        F.sum("_debit").alias("_debit"),
+    )
+    return agg.select(
+        "district_id",
+        "month",
+        "trans_count",
+        F.col("_credit").cast("double").alias("credit_total"),
+        F.col("_debit").cast("double").alias("debit_total"),
+        (F.coalesce("_credit", F.lit(0)) - F.coalesce("_debit", F.lit(0)))
+        .cast("double")
+        .alias("net_flow"),
+    )
+
+
+DISTRICT_MONTHLY_FLOWS_SQL = """
+SELECT a.district_id, strftime(t.date, '%Y-%m') AS month, COUNT(*) AS trans_count,
+       CAST(SUM(t.amount) FILTER (WHERE t.type = 'credit') AS DOUBLE) AS credit_total,
+       CAST(SUM(t.amount) FILTER (WHERE t.type = 'debit') AS DOUBLE) AS debit_total,
+       CAST(COALESCE(SUM(t.amount) FILTER (WHERE t.type = 'credit'), 0)
+            - COALESCE(SUM(t.amount) FILTER (WHERE t.type = 'debit'), 0) AS DOUBLE) AS net_flow
+FROM trans t JOIN account a ON t.account_id = a.account_id
+WHERE a.district_id IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def client_portfolio(client: DataFrame, disp: DataFrame, trans: DataFrame) -> DataFrame:
     """Per client: distinct linked accounts, and the movements and amount on those accounts.
 

@@ -93,6 +93,11 @@ def district_account_activity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def district_monthly_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Per branch district and month: movements, credits, debits and net flow."""
+    return bank.district_monthly_flows(_t(spark, root, "account"), _t(spark, root, "trans"))
+
+
 def district_client_counts(spark: SparkSession, root: str) -> DataFrame:
     """Clients per district, with name and region."""
     return bank.district_client_counts(
