@@ -1,6 +1,7 @@
 """Command line for scheduled runs (``python -m ledgerline``, or ``spark-submit`` of this file).
 
     python -m ledgerline report daily_product_revenue --tables DIR --out DIR [--format csv]
+    python -m ledgerline report monthly_product_revenue --tables DIR --out DIR --partition-by month
     python -m ledgerline snapshot --tables DIR --out DIR
     python -m ledgerline snapshot --jdbc-env BANK_DB --out DIR [--split trans=trans_id:64]
     python -m ledgerline marts-catalog --snapshot DIR --database NAME
@@ -40,6 +41,13 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--tables", required=True)
     report.add_argument("--out", required=True)
     report.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    report.add_argument(
+        "--partition-by",
+        action="append",
+        default=[],
+        help="Parquet only: partition the output by this column (repeatable), so later reads "
+        "filtering on it skip whole folders",
+    )
     snap = sub.add_parser("snapshot", help="copy the seven bank tables to Parquet folders")
     source = snap.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables")
@@ -65,7 +73,18 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.command == "report":
             df = getattr(reports, args.name)(spark, args.tables)
-            (write_csv if args.format == "csv" else write_parquet)(df, args.out)
+            if args.format == "csv":
+                write_csv(df, args.out)
+            elif args.partition_by:
+                # One task per output partition value keeps the file count per folder small.
+                (
+                    df.repartition(*args.partition_by)
+                    .write.mode("overwrite")
+                    .partitionBy(*args.partition_by)
+                    .parquet(args.out)
+                )
+            else:
+                write_parquet(df, args.out)
         elif args.command == "snapshot":
             if args.tables:
                 read = bank_publish.parquet_reader(spark, args.tables)
