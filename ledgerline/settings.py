@@ -58,3 +58,11 @@ STREAMING_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+
+
+# Settings fixed when the session starts (pass them to the session builder or spark-submit):
+# checkpoint files written by per-batch merges are removed once nothing refers to them, so a
+# long-running incremental job does not fill the shared folder.
+SESSION_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
