@@ -22,3 +22,19 @@ def test_report_to_csv(scratch):
     lines = [line for p in parts for line in open(os.path.join(out, p)).read().splitlines()]
     assert lines[0] == "rank,product_name,total_sales"
     assert len(lines) == 11
+
+
+def test_report_partitioned_by_month(spark, scratch):
+    out = os.path.join(scratch, "monthly")
+    env = dict(os.environ, PYTHONPATH=REPO)
+    result = subprocess.run(
+        [sys.executable, "-m", "ledgerline", "report", "monthly_product_revenue",
+         "--tables", data_dir("sf0.001"), "--out", out, "--partition-by", "month"],
+        env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    assert any(name.startswith("month=2024-") for name in os.listdir(out))
+    back = spark.read.parquet(out)
+    assert back.count() == spark.read.parquet(
+        os.path.join(data_dir("sf0.001"), "sales_data.parquet")
+    ).selectExpr("date_format(date, 'yyyy-MM') AS m", "product_name").distinct().count()
