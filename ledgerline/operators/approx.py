@@ -138,6 +138,8 @@ def heavy_products(sales: DataFrame, support: float = 0.01, error: float = 0.005
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
     capacity = math.ceil(1 / error)
+    # The per-task summaries hold at most capacity + 1 rows per task; store them once, so the
+    # input is read in a single pass and the total and the estimates both come from them.
     summaries = (
         sales.select("product_name")
         .where(F.col("product_name").isNotNull())
@@ -145,21 +147,13 @@ def heavy_products(sales: DataFrame, support: float = 0.01, error: float = 0.005
             _misra_gries("product_name", capacity),
             "product_name string, lines long, is_total boolean",
         )
+        .checkpoint(eager=True)
     )
-    total = (
-        summaries.where("is_total")
-        .agg(F.sum("lines").alias("_n"))
-        .withColumn("_k", F.lit(1))
-    )
-    estimates = (
+    total = summaries.where("is_total").agg(F.sum("lines")).first()[0] or 0
+    return (
         summaries.where(~F.col("is_total"))
         .groupBy("product_name")
         .agg(F.sum("lines").alias("lines_estimate"))
-        .withColumn("_k", F.lit(1))
-    )
-    # The total is a global aggregate: exactly one row, so broadcasting it is bounded.
-    return (
-        estimates.join(F.broadcast(total), "_k")
-        .where(F.col("lines_estimate") >= F.lit(support - error) * F.col("_n"))
+        .where(F.col("lines_estimate") >= F.lit((support - error) * total))
         .select("product_name", F.col("lines_estimate").cast("bigint").alias("lines_estimate"))
     )

@@ -222,13 +222,10 @@ def _fit(train: DataFrame, inputs: list[str]):
 
 def _choose_model(days: DataFrame, validation_days: int) -> str:
     """The candidate with the smallest mean absolute error on the last ``validation_days``."""
-    cut = days.agg(F.max("day").alias("_last")).select(
-        F.date_sub("_last", validation_days - 1).alias("_cut"), F.lit(1).alias("_k")
-    )
-    # ``cut`` is a global aggregate, exactly one row: broadcasting it is bounded.
-    marked = days.withColumn("_k", F.lit(1)).join(F.broadcast(cut), "_k")
-    fit_part = marked.where(F.col("day") < F.col("_cut"))
-    check_part = marked.where(F.col("day") >= F.col("_cut"))
+    last_day = days.agg(F.max("day")).first()[0]
+    cut = F.date_sub(F.lit(last_day), validation_days - 1)
+    fit_part = days.where(F.col("day") < cut)
+    check_part = days.where(F.col("day") >= cut)
     errors = {}
     for name, inputs in FORECAST_MODELS.items():
         assembler, model = _fit(fit_part, inputs)
@@ -255,22 +252,22 @@ def daily_sales_forecast(
     history = daily.select(F.to_date("date").alias("day"), "total_sales").where(
         F.col("day").isNotNull() & F.col("total_sales").isNotNull()
     )
-    span = history.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    # The span is a global aggregate, exactly one row: broadcasting it is bounded.
-    keyed = history.withColumn("_k", F.lit(1))
-    one_row = F.broadcast(span.withColumn("_k", F.lit(1)))
-    days = _day_features(keyed.join(one_row, "_k"), "first_day")
+    first_day, last_day = history.agg(F.min("day"), F.max("day")).first()
+    if first_day is None:
+        raise ValueError("no day with a total to forecast from")
+    days = _day_features(history.withColumn("first_day", F.lit(first_day)), "first_day")
     days = days.checkpoint()
     n_days = days.count()
     check = validation_days or max(1, min(horizon_days, n_days // 4))
     chosen = _choose_model(days, check) if n_days >= 2 * check + 2 else "level"
     assembler, model = _fit(days, FORECAST_MODELS[chosen])
     band = 1.96 * model.summary.rootMeanSquaredError
-    future = span.select(
-        "first_day",
-        F.posexplode(
-            F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days))
-        ).alias("_pos", "day"),
+    last = F.lit(last_day)
+    future = history.sparkSession.range(1).select(
+        F.lit(first_day).alias("first_day"),
+        F.posexplode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias(
+            "_pos", "day"
+        ),
     )
     predicted = model.transform(assembler.transform(_day_features(future, "first_day")))
     return predicted.select(

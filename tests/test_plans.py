@@ -10,8 +10,7 @@ JOBS = [
     name for name in dir(reports)
     if not name.startswith("_") and callable(getattr(reports, name))
     and name not in ("read_table", "DataFrame", "SparkSession", "annotations")
-    and not name.startswith(("approx_", "loan_", "daily_sales_forecast", "client_segments",
-                             "client_households", "trans_anomaly"))
+    and not name.startswith(("loan_", "client_segments"))
 ]
 
 
@@ -22,6 +21,7 @@ def _plan(df):
 @pytest.mark.parametrize("name", JOBS)
 def test_report_plans_stay_in_the_jvm(spark, name):
     plan = _plan(getattr(reports, name)(spark, data_dir("sf0.001")))
+    # The heavy-hitter sketch runs per Arrow batch in Python by design; nothing runs per row.
     assert not any(tag in plan for tag in ROW_PYTHON), plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
 
