@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import sales
@@ -28,9 +30,14 @@ def publish_sales_reports(spark: SparkSession, root: str, dest: str) -> DataFram
     """
     lines = read_table(spark, root, "sales_data")
     base = dest.rstrip("/")
-    for name, report in SALES_REPORTS.items():
-        write_parquet(report(lines), f"{base}/{name}")
-    write_parquet(sales.sales_rejected_rows(lines), f"{base}/rejected_rows")
+    outputs = {name: report(lines) for name, report in SALES_REPORTS.items()}
+    outputs["rejected_rows"] = sales.sales_rejected_rows(lines)
+    # Each output is its own Spark job; run them side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for done in [
+            pool.submit(write_parquet, df, f"{base}/{name}") for name, df in outputs.items()
+        ]:
+            done.result()
     return spark.read.parquet(f"{base}/rejected_rows")
 
 
