@@ -54,7 +54,7 @@ def test_forecast_beats_the_mean_on_held_out_days(spark):
     model_err = np.mean([abs(r["forecast_total_sales"] - actual[r["date"]]) for r in forecast])
     mean = train.agg(F.avg("total_sales")).first()[0]
     naive_err = np.mean([abs(mean - v) for v in actual.values()])
-    assert model_err <= naive_err * 1.02
+    assert model_err <= naive_err + 1e-6
     assert all(r["lower_bound"] <= r["forecast_total_sales"] <= r["upper_bound"] for r in forecast)
 
 
