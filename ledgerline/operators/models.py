@@ -16,6 +16,8 @@ distributed optimisers.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -120,6 +122,7 @@ def loan_features(
         "loan_id",
         "account_id",
         "status",
+        F.col("date").alias("granted"),
         F.col("status").isin(*BAD_LOAN_STATUSES).cast("double").alias("label"),
         F.col("amount").cast("double").alias("amount"),
         F.col("duration").cast("double").alias("duration"),
@@ -157,22 +160,31 @@ def loan_default_estimator(reg_param: float = 0.01) -> Pipeline:
     )
 
 
-def loan_default_scores(features: DataFrame, reg_param: float = 0.01) -> DataFrame:
+def loan_default_scores(
+    features: DataFrame, as_of: dt.date | None = None, reg_param: float = 0.01
+) -> DataFrame:
     """Train on every loan, then score the running ones (status C or D).
 
-    Returns ``loan_id``, ``account_id``, ``status`` and ``default_probability``, the model's
-    probability that the loan goes bad.
+    Returns ``loan_id``, ``account_id``, ``status``, ``default_probability`` (the model's
+    probability that the loan goes bad) and, when ``as_of`` is given, ``outstanding_estimate``
+    (amount less the monthly payments due since the grant, at least 0) and ``expected_loss``
+    (probability times outstanding amount), for ranking the running book by risk.
     """
     # The optimiser passes over the features many times; keep them instead of re-joining.
     features = features.persist()
     model = loan_default_estimator(reg_param).fit(features)
     running = features.where(F.col("status").isin(*RUNNING_LOAN_STATUSES))
-    scores = model.transform(running).select(
-        "loan_id",
-        "account_id",
-        "status",
-        vector_to_array("probability")[1].alias("default_probability"),
-    )
+    probability = vector_to_array("probability")[1]
+    cols = ["loan_id", "account_id", "status", probability.alias("default_probability")]
+    if as_of is not None:
+        months = F.floor(F.months_between(F.lit(as_of), F.col("granted")))
+        paid = F.least(F.greatest(months, F.lit(0)), F.col("duration")) * F.col("payments")
+        outstanding = F.greatest(F.col("amount") - paid, F.lit(0.0))
+        cols += [
+            outstanding.alias("outstanding_estimate"),
+            (probability * outstanding).alias("expected_loss"),
+        ]
+    scores = model.transform(running).select(*cols)
     # Store the scores in the shared checkpoint folder, then release the cached features.
     scores = scores.checkpoint(eager=True)
     features.unpersist()

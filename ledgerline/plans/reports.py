@@ -10,6 +10,7 @@ and row groups the report uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import approx, bank, hourly, households, logs, models, sales
 from ledgerline.sources.tables import read_table
@@ -294,16 +295,19 @@ def client_households(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loan_default_model(spark: SparkSession, root: str) -> DataFrame:
-    """Running loans scored by their modelled probability of going bad."""
+    """Running loans scored by their modelled probability of going bad, with the expected loss
+    on the amount still outstanding at the last movement date."""
+    trans = _t(spark, root, "trans")
     features = models.loan_features(
         _t(spark, root, "loan"),
         _t(spark, root, "account"),
-        _t(spark, root, "trans"),
+        trans,
         _t(spark, root, "disp"),
         _t(spark, root, "client_data"),
         _t(spark, root, "district_data"),
     )
-    return models.loan_default_scores(features)
+    as_of = trans.agg(F.max("date")).first()[0]
+    return models.loan_default_scores(features, as_of=as_of)
 
 
 def daily_sales_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -26,20 +26,24 @@ def test_loan_model_learns_a_clear_signal(spark):
                      200.0, 1e5, 9e4, 5e3, -1e3, negative, 700.0, 0.2, 1.0, 40.0, 0.0, 1e4,
                      3.0, 1e5))
     cols = ["loan_id", "account_id", "status", "label", *models.LOAN_FEATURES]
-    features = spark.createDataFrame(rows, cols)
+    features = spark.createDataFrame(rows, cols).withColumn("granted", F.lit(dt.date(2020, 1, 1)))
     assert models.held_out_auc(features) > 0.85
 
 
 def test_loan_scores_cover_every_running_loan(spark):
     root = data_dir("sf0.01")
     scores = reports.loan_default_model(spark, root)
-    assert scores.columns == ["loan_id", "account_id", "status", "default_probability"]
+    assert scores.columns == [
+        "loan_id", "account_id", "status", "default_probability", "outstanding_estimate",
+        "expected_loss",
+    ]
     running = duck(root).execute(
         "SELECT COUNT(*) FROM loan WHERE status IN ('C', 'D')"
     ).fetchone()[0]
     rows = scores.collect()
     assert len(rows) == running == len({r["loan_id"] for r in rows})
     assert all(0.0 <= r["default_probability"] <= 1.0 for r in rows)
+    assert all(0.0 <= r["expected_loss"] <= r["outstanding_estimate"] for r in rows)
 
 
 def test_forecast_beats_the_mean_on_held_out_days(spark):
@@ -153,3 +157,18 @@ def test_loan_history_stops_at_the_grant(spark):
     row = models._history_before_grant(loan, trans).first()
     assert (row["trans_count"], row["credit_total"], row["debit_total"]) == (2, 100.0, 40.0)
     assert (row["min_balance"], row["negative_rows"], row["history_days"]) == (-5.0, 1, 152.0)
+
+
+def test_expected_loss_uses_payments_due_since_the_grant(spark):
+    # Made-up book: two bad and two good loans to fit on, one running loan to score.
+    base = [0.0] * (len(models.LOAN_FEATURES) - 3)
+    rows = [(i, i, s, lab, 1200.0, 12.0, 100.0, *base)
+            for i, (s, lab) in enumerate([("A", 0.0), ("B", 1.0), ("A", 0.0), ("D", 1.0)])]
+    rows.append((9, 9, "C", 0.0, 1200.0, 12.0, 100.0, *base))
+    cols = ["loan_id", "account_id", "status", "label", *models.LOAN_FEATURES]
+    features = spark.createDataFrame(rows, cols).withColumn("granted", F.lit(dt.date(2020, 1, 1)))
+    scores = {r["loan_id"]: r for r in
+              models.loan_default_scores(features, as_of=dt.date(2020, 7, 15)).collect()}
+    assert set(scores) == {3, 9}
+    assert scores[9]["outstanding_estimate"] == 600.0
+    assert scores[9]["expected_loss"] == pytest.approx(600.0 * scores[9]["default_probability"])
