@@ -68,3 +68,37 @@ def test_daily_revenue_equals_brute_force(spark, rows):
         if price is not None and quantity is not None:
             want[key] = (total or Decimal(0)) + price * quantity
     assert got == {k: (float(v) if v is not None else None) for k, v in want.items()}
+
+
+_ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+# Made-up log text from letters that spell the keywords in mixed case, look-alikes that must not
+# match (dotted capital I, full-width e) and separators.
+_log_text = st.text(alphabet="errorERRORwarningWARNINGinfoINFOİｅ :-", max_size=30)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(st.none(), _log_text), max_size=15))
+def test_keyword_counts_equal_brute_force(spark, lines):
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = tuple(logs.keyword_counts(df).first())
+    want = tuple(
+        sum(1 for v in lines if v is not None and word in v.translate(_ASCII_LOWER))
+        for word in ("error", "warning", "info")
+    )
+    assert got == want
+
+
+_stamps = st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2060, 12, 31))
+_layouts = st.sampled_from(["%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%dT%H:%M:%S+07:00",
+                            "%Y-%m-%d %H:%M:%S.%f"])
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(_stamps, _layouts), min_size=1, max_size=10))
+def test_written_day_equals_the_text(spark, stamps):
+    from ledgerline.functions import written_day
+
+    texts = [ts.strftime(layout) for ts, layout in stamps]
+    df = spark.createDataFrame([(t,) for t in texts], "date string")
+    got = [r[0] for r in df.select(written_day("date")).collect()]
+    assert got == [t[:10] for t in texts]
