@@ -1,6 +1,8 @@
 """Households equal the connected components found by a plain union-find."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from ledgerline.operators.households import CLIENT_HOUSEHOLDS_SQL, client_households
 from tests.compare import assert_same, data_dir, duck
@@ -64,3 +66,11 @@ def test_households_match_sql(spark, folder):
     disp = spark.read.parquet(f"{root}/disp.parquet")
     cols = [d[0] for d in con.execute(CLIENT_HOUSEHOLDS_SQL).description]
     assert_same(client_households(disp), con, CLIENT_HOUSEHOLDS_SQL, cols)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(100, 120)), min_size=1, max_size=60))
+def test_random_link_graphs_match_union_find(spark, pairs):
+    # Made-up random links between 31 clients and 21 accounts, repeats included.
+    disp = spark.createDataFrame(pairs, "client_id bigint, account_id bigint").repartition(3)
+    _check(client_households(disp), pairs)
