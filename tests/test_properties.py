@@ -102,3 +102,26 @@ def test_written_day_equals_the_text(spark, stamps):
     df = spark.createDataFrame([(t,) for t in texts], "date string")
     got = [r[0] for r in df.select(written_day("date")).collect()]
     assert got == [t[:10] for t in texts]
+
+
+_hours = st.one_of(st.none(), st.datetimes(min_value=dt.datetime(2024, 1, 1),
+                                           max_value=dt.datetime(2024, 1, 4)))
+_amounts = st.one_of(st.none(), st.decimals(min_value=-50, max_value=500, places=2))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(_hours, _amounts), max_size=15))
+def test_daily_rollup_equals_brute_force(spark, rows):
+    # Made-up hourly lines, written as text the way drop files carry them.
+    texts = [(h.strftime("%Y-%m-%dT%H:%M:%S") if h else None, a) for h, a in rows]
+    df = spark.createDataFrame(texts, "date string, sales_amount decimal(18,2)")
+    got = {r[0]: (r[1], r[2]) for r in hourly.daily_rollup(df).collect()}
+    want: dict = {}
+    for text, amount in texts:
+        if text is None:
+            continue
+        total, n = want.get(text[:10], (Decimal(0), 0))
+        if amount is not None:
+            total, n = total + amount, n + 1
+        want[text[:10]] = (total, n)
+    assert got == {d: (float(t), float(t) / n if n else None) for d, (t, n) in want.items()}
