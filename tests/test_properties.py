@@ -125,3 +125,36 @@ def test_daily_rollup_equals_brute_force(spark, rows):
             total, n = total + amount, n + 1
         want[text[:10]] = (total, n)
     assert got == {d: (float(t), float(t) / n if n else None) for d, (t, n) in want.items()}
+
+
+_heads = st.tuples(
+    st.datetimes(min_value=dt.datetime(2024, 1, 1), max_value=dt.datetime(2024, 1, 3)),
+    st.sampled_from(["", ".5", ".123456"]),
+    st.sampled_from(["INFO", "Info", "WARN", "Warning", "WARNING", "İNFO", "ＩＮＦＯ", "error"]),
+    st.sampled_from(["", " [main] started", "  double space"]),
+)
+_junk = st.sampled_from(["", "garbage", "2024-01-01 INFO no time", " 2024-01-01 10:00:00 INFO"])
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(_heads, _junk), max_size=12))
+def test_level_counts_equal_brute_force(spark, items):
+    import re
+
+    # Made-up log lines: well-formed heads and lines that must stay unparsed.
+    lines = []
+    for item in items:
+        if isinstance(item, tuple):
+            ts, frac, level, rest = item
+            lines.append(f"{ts:%Y-%m-%d %H:%M:%S}{frac} {level}{rest}")
+        else:
+            lines.append(item)
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = {(r[0], r[1]): r[2] for r in logs.level_counts_per_day(df).collect()}
+    want: dict = {}
+    for v in lines:
+        m = re.match(logs.LINE_HEAD, v)
+        key = (m.group(1), m.group(3).translate(str.maketrans(
+            "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))) if m else (None, None)
+        want[key] = want.get(key, 0) + 1
+    assert got == want
