@@ -7,6 +7,8 @@
     python -m ledgerline marts-catalog --snapshot DIR --database NAME
     python -m ledgerline marts-database --snapshot DIR --jdbc-env MARTS_DB
     python -m ledgerline log-summary --pattern 'logs/*.log' --out DIR
+    python -m ledgerline hourly-load --source DIR --checkpoint DIR --target DIR --run-ts ISO
+    python -m ledgerline hourly-merge --source DIR --checkpoint DIR --target DIR
 
 This module is the application: it owns the SparkSession it creates (master, memory and the
 checkpoint folder come from spark-submit or the environment) and stops it at the end.
@@ -15,6 +17,7 @@ checkpoint folder come from spark-submit or the environment) and stops it at the
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
@@ -23,6 +26,8 @@ from ledgerline.plans import bank_publish, file_reports, reports
 from ledgerline.settings import apply_recommended_conf
 from ledgerline.sources.files import write_csv, write_parquet
 from ledgerline.sources.jdbc import JdbcConnection
+from ledgerline.streaming import hourly_loads
+from ledgerline.streaming.targets import ParquetAppendTarget
 
 REPORTS = sorted(
     name
@@ -63,6 +68,17 @@ def _parser() -> argparse.ArgumentParser:
     logs = sub.add_parser("log-summary", help="write the three-line keyword summary")
     logs.add_argument("--pattern", required=True)
     logs.add_argument("--out", required=True)
+    load = sub.add_parser("hourly-load", help="append metrics of newly arrived drop files")
+    load.add_argument("--source", required=True)
+    load.add_argument("--checkpoint", required=True)
+    load.add_argument("--target", required=True, help="Parquet folder of the metrics table")
+    load.add_argument("--run-ts", required=True, help="the run's logical time, ISO format")
+    load.add_argument("--all-days", action="store_true")
+    load.add_argument("--archive", help="move handled files to this folder")
+    merge = sub.add_parser("hourly-merge", help="merge newly arrived drop files into daily rows")
+    merge.add_argument("--source", required=True)
+    merge.add_argument("--checkpoint", required=True)
+    merge.add_argument("--target", required=True)
     return parser
 
 
@@ -104,6 +120,18 @@ def main(argv: list[str] | None = None) -> int:
             bank_publish.publish_marts_to_database(spark, args.snapshot, conn).show()
         elif args.command == "log-summary":
             file_reports.log_summary(spark, args.pattern, args.out).show(truncate=False)
+        elif args.command == "hourly-load":
+            hourly_loads.load_metrics(
+                spark,
+                args.source,
+                args.checkpoint,
+                ParquetAppendTarget(args.target),
+                dt.datetime.fromisoformat(args.run_ts),
+                all_days=args.all_days,
+                archive_dir=args.archive,
+            )
+        elif args.command == "hourly-merge":
+            hourly_loads.merge_daily_metrics(spark, args.source, args.checkpoint, args.target)
     finally:
         spark.stop()
     return 0

@@ -38,3 +38,25 @@ def test_report_partitioned_by_month(spark, scratch):
     assert back.count() == spark.read.parquet(
         os.path.join(data_dir("sf0.001"), "sales_data.parquet")
     ).selectExpr("date_format(date, 'yyyy-MM') AS m", "product_name").distinct().count()
+
+
+def test_hourly_load_twice_appends_each_file_once(spark, scratch):
+    import datetime as dt
+
+    source = os.path.join(scratch, "in")
+    os.makedirs(source)
+    # Made-up drop files of two stores.
+    for name, body in (("a.csv", "2024-01-02 10:00:00,5.00\n2024-01-01 09:00:00,3.00\n"),
+                       ("b.csv", "2024-01-03 08:00:00,2.00\n")):
+        with open(os.path.join(source, name), "w") as f:
+            f.write("date,sales_amount\n" + body)
+    env = dict(os.environ, PYTHONPATH=REPO)
+    args = [sys.executable, "-m", "ledgerline", "hourly-load", "--source", source,
+            "--checkpoint", os.path.join(scratch, "ck"), "--target", os.path.join(scratch, "m"),
+            "--run-ts", "2024-08-01T00:00:00"]
+    for _ in range(2):
+        result = subprocess.run(args, env=env, capture_output=True, text=True, timeout=600)
+        assert result.returncode == 0, result.stderr[-2000:]
+    rows = sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "m")).select(
+        "execution_date_time", "total_sales").collect())
+    assert rows == [(dt.datetime(2024, 8, 1), 2.0), (dt.datetime(2024, 8, 1), 3.0)]
