@@ -210,3 +210,16 @@ def test_append_names_only_the_frame_columns(spark):
     write_jdbc(spark.createDataFrame([("tick",)], "record_value string"), conn, "data_record")
     rows = sorted(tuple(r) for r in read_jdbc(spark, conn, "data_record").collect())
     assert rows == [("first", "kept"), ("tick", None)]
+
+
+def test_partitioned_query_export_keeps_every_row(spark, scratch):
+    conn = _derby("export_parts")
+    rows = [(i, f"p{i % 7}", None if i % 5 == 0 else f"note {i}") for i in range(50)]
+    write_jdbc(spark.createDataFrame(rows, "id bigint, product string, note string"), conn,
+               "sales", "overwrite")
+    dest = file_reports.export_query(
+        spark, conn, 'SELECT "id", "product", "note" FROM sales', os.path.join(scratch, "x"),
+        partition_column='"id"', num_partitions=4,
+    )
+    back = read_csv(spark, dest, schema="id bigint, product string, note string")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
