@@ -1,17 +1,8 @@
 """Households: clients connected through shared accounts, directly or by a chain of them.
 
-The disp links form a bipartite graph of clients and accounts; a household is a connected
-component of it. Components are found by min-label propagation with pointer jumping, entirely as
-joins and grouped minimums:
-
-1. every account takes the smallest label among its clients;
-2. every client takes the smallest label among its accounts (its own label is among them);
-3. every client jumps to the label of its label (labels are client ids of the same component),
-   which halves chains, so long paths converge in a logarithmic number of rounds.
-
-Rounds repeat until no label changes. Each round's labels are checkpointed to the session's
-checkpoint folder, so the plan stays short and a lost executor recomputes one round at most.
-No step pairs up the members of a group: a busy account sends one minimum per task.
+Every client is linked to the smallest client id of each of its accounts; a household is a
+connected component of those links (see ``operators.components``). A busy account adds one link
+per client, never one per pair of clients.
 """
 
 from __future__ import annotations
@@ -19,55 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.components import connected_components
 from ledgerline.settings import checkpoint_root
 from ledgerline.sources.tables import require_columns
 
 
-def household_labels(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def household_labels(links: DataFrame) -> DataFrame:
     """``client_id`` -> ``label``, the smallest client id of its component.
 
     ``links`` holds distinct (``client_id``, ``account_id``) pairs with non-null ids.
     """
-    checkpoint_root(links.sparkSession)  # jobs need a shared folder for the round checkpoints
-    labels = links.select("client_id").distinct().withColumn("label", F.col("client_id"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        per_account = (
-            links.join(labels, "client_id")
-            .groupBy("account_id")
-            .agg(F.min("label").alias("account_label"))
-        )
-        spread = (
-            links.join(per_account, "account_id")
-            .groupBy("client_id")
-            .agg(F.min("account_label").alias("label"))
-        )
-        parent = spread.select(
-            F.col("client_id").alias("_parent"), F.col("label").alias("_parent_label")
-        )
-        jumped = (
-            spread.join(parent, spread["label"] == parent["_parent"], "left")
-            .select(
-                "client_id",
-                F.least(F.col("label"), F.coalesce("_parent_label", F.col("label"))).alias(
-                    "label"
-                ),
-            )
-            .checkpoint()
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "client_id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"households did not converge in {max_rounds} rounds")
+    first = links.groupBy("account_id").agg(F.min("client_id").alias("dst"))
+    shared = links.join(first, "account_id").select(F.col("client_id").alias("src"), "dst")
+    return connected_components(shared).select(
+        F.col("node").alias("client_id"), F.col("component").alias("label")
+    )
 
 
-def client_households(disp: DataFrame, max_rounds: int = 100) -> DataFrame:
+def client_households(disp: DataFrame) -> DataFrame:
     """Per client with a disp link: household id, household size and household accounts.
 
     ``household_id`` is the smallest client id in the household; size counts its distinct
@@ -80,9 +40,10 @@ def client_households(disp: DataFrame, max_rounds: int = 100) -> DataFrame:
         .select("client_id", "account_id")
         .distinct()
     )
-    # Every round joins the links; store them once instead of re-reading disp each round.
+    checkpoint_root(disp.sparkSession)
+    # Several steps join the links; store them once instead of re-reading disp each time.
     links = links.checkpoint()
-    labels = household_labels(links, max_rounds)
+    labels = household_labels(links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
     accounts = (
         links.join(labels, "client_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs assume at scale. Adaptive execution re-plans joins and partition counts from
 # runtime sizes (a join side that turns out small is broadcast, skewed shuffle partitions are
@@ -51,6 +51,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerline/{job}/{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new folder under the checkpoint root and read it back.
+
+    Later steps then read the stored rows (and only the columns they need) instead of
+    recomputing what is behind them, and a lost executor costs nothing that was already written.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # For streaming jobs with large state (seen ids, per-key aggregates): keep state in RocksDB on
 # local disk of each executor, with changes uploaded to the checkpoint folder.
 STREAMING_CONF = {

@@ -1,8 +1,11 @@
 """Households equal the connected components found by a plain union-find."""
 
+import random
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql.classic.dataframe import DataFrame
 
 from ledgerline.operators.households import CLIENT_HOUSEHOLDS_SQL, client_households
 from tests.compare import assert_same, data_dir, duck
@@ -59,6 +62,21 @@ def test_long_chain_and_repeats(spark):
     _check(client_households(disp), pairs)
 
 
+def test_shuffled_long_chain_needs_few_rounds(spark, monkeypatch):
+    # Made-up links: 1,000 clients in random order, each sharing an account with the next.
+    rng = random.Random(5)
+    order = rng.sample(range(1000), 1000)
+    pairs = [(c, i) for i, c in enumerate(order)] + [(c, i) for i, c in enumerate(order[1:])]
+    rounds = []
+    checkpoint = DataFrame.checkpoint
+    monkeypatch.setattr(
+        DataFrame, "checkpoint", lambda df, *a: rounds.append(1) or checkpoint(df, *a)
+    )
+    disp = spark.createDataFrame(pairs, "client_id bigint, account_id bigint").repartition(4)
+    _check(client_households(disp), pairs)
+    assert len(rounds) < 20
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_households_match_sql(spark, folder):
     root = data_dir(folder)
