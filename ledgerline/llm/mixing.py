@@ -161,3 +161,9 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     return mix_documents(docs).select(
         "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def take_mix(docs: DataFrame) -> DataFrame:
+    """``docs`` as the mix takes them: skipped rows are gone, repeated ones appear repeatedly."""
+    taken = mix_documents(docs).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
