@@ -92,7 +92,11 @@ def similar_pairs(
     a = np.array([minhash(x) for x in left])
     b = a if right is None else np.array([minhash(x) for x in right])
     others = left if right is None else right
-    sets, sizes = [frozenset(x.tolist()) for x in others], np.array([len(x) for x in others])
+    sizes = np.array([len(x) for x in others])
+    # Shingles get small numbers, so that a text's own can be ticked off and counted in others.
+    names, places = np.unique(np.concatenate(others), return_inverse=True)
+    numbered = np.split(places, np.cumsum(sizes)[:-1])
+    own_ones = np.zeros(len(names), np.int64)
     needed = least_matches(threshold, TOLERANCE)
     for i, own in enumerate(left):
         n = len(own)
@@ -107,8 +111,14 @@ def similar_pairs(
             keep = matches >= least
             alive, matches, done = alive[keep], matches[keep], upto
         if len(alive):
-            mine = sets[i] if right is None else frozenset(own.tolist())
-            common = np.array([len(mine & sets[j]) for j in alive.tolist()])
+            at = np.minimum(np.searchsorted(names, own), len(names) - 1)
+            at = at[names[at] == own]
+            own_ones[at] = 1
+            starts = np.cumsum(sizes[alive]) - sizes[alive]
+            common = np.add.reduceat(
+                own_ones[np.concatenate([numbered[j] for j in alive.tolist()])], starts
+            )
+            own_ones[at] = 0
             alive = alive[common >= threshold * (n + sizes[alive] - common)]
         yield i, alive
 
