@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,7 @@ def minhash(found: np.ndarray) -> np.ndarray:
     return (low >> np.uint64(32)).astype(np.uint32)
 
 
+@lru_cache
 def least_matches(threshold: float, tolerance: float) -> list[tuple[int, int]]:
     """(values compared, matches needed): below them, the posterior probability of reaching
     ``threshold`` is under ``tolerance`` (every similarity is equally likely beforehand)."""
