@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ledgerline.llm.tokens import encoder, load_vocabulary
 from ledgerline.settings import run_folder
@@ -94,7 +95,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-@F.pandas_udf("bigint")
+@F.pandas_udf(LongType())
 def ids_crc32(ids: pd.Series) -> pd.Series:
     """crc32 of a list of ids as little-endian unsigned 32-bit integers."""
     return ids.map(lambda x: zlib.crc32(np.asarray(x).astype("<u4").tobytes()))
