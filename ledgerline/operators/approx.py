@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import day_key
+from ledgerline.settings import checkpointed
 from ledgerline.sources.tables import require_columns
 
 # Relative standard deviation of the distinct-count sketches. At 1% the estimate stays within
@@ -140,14 +141,13 @@ def heavy_products(sales: DataFrame, support: float = 0.01, error: float = 0.005
     capacity = math.ceil(1 / error)
     # The per-task summaries hold at most capacity + 1 rows per task; store them once, so the
     # input is read in a single pass and the total and the estimates both come from them.
-    summaries = (
+    summaries = checkpointed(
         sales.select("product_name")
         .where(F.col("product_name").isNotNull())
         .mapInPandas(
             _misra_gries("product_name", capacity),
             "product_name string, lines long, is_total boolean",
         )
-        .checkpoint(eager=True)
     )
     total = summaries.where("is_total").agg(F.sum("lines")).first()[0] or 0
     return (

@@ -17,6 +17,7 @@ distributed optimisers.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import money_mean, sum_where
 from ledgerline.operators.hourly import daily_rollup
 from ledgerline.operators.joins import attach_per_key
+from ledgerline.settings import checkpointed
 
 BAD_LOAN_STATUSES = ("B", "D")
 RUNNING_LOAN_STATUSES = ("C", "D")
@@ -160,10 +162,16 @@ def loan_default_estimator(reg_param: float = 0.01) -> Pipeline:
     )
 
 
+SCORING_FOLDS = 3
+
+
 def loan_default_scores(
     features: DataFrame, as_of: dt.date | None = None, reg_param: float = 0.01
 ) -> DataFrame:
-    """Train on every loan, then score the running ones (status C or D).
+    """Score every running loan (status C or D) with a model that was trained without it.
+
+    Loans are dealt to ``SCORING_FOLDS`` folds by a hash of their id; the running loans of a fold
+    are scored by a model of all other folds, so no loan's own status can shape its score.
 
     Returns ``loan_id``, ``account_id``, ``status``, ``default_probability`` (the model's
     probability that the loan goes bad) and, when ``as_of`` is given, ``outstanding_estimate``
@@ -172,7 +180,7 @@ def loan_default_scores(
     """
     # The optimiser passes over the features many times; keep them instead of re-joining.
     features = features.persist()
-    model = loan_default_estimator(reg_param).fit(features)
+    fold = F.pmod(F.xxhash64("loan_id"), F.lit(SCORING_FOLDS))
     running = features.where(F.col("status").isin(*RUNNING_LOAN_STATUSES))
     probability = vector_to_array("probability")[1]
     cols = ["loan_id", "account_id", "status", probability.alias("default_probability")]
@@ -184,9 +192,14 @@ def loan_default_scores(
             outstanding.alias("outstanding_estimate"),
             (probability * outstanding).alias("expected_loss"),
         ]
-    scores = model.transform(running).select(*cols)
+    scored = [
+        loan_default_estimator(reg_param).fit(features.where(fold != k))
+        .transform(running.where(fold == k)).select(*cols)
+        for k in range(SCORING_FOLDS)
+    ]
+    scores = reduce(DataFrame.union, scored)
     # Store the scores in the shared checkpoint folder, then release the cached features.
-    scores = scores.checkpoint(eager=True)
+    scores = checkpointed(scores)
     features.unpersist()
     return scores
 
@@ -268,7 +281,7 @@ def daily_sales_forecast(
     if first_day is None:
         raise ValueError("no day with a total to forecast from")
     days = _day_features(history.withColumn("first_day", F.lit(first_day)), "first_day")
-    days = days.checkpoint()
+    days = checkpointed(days)
     n_days = days.count()
     check = validation_days or max(1, min(horizon_days, n_days // 4))
     chosen = _choose_model(days, check) if n_days >= 2 * check + 2 else "level"
@@ -413,6 +426,6 @@ def client_segments(
     out = model.transform(prepared).select(
         "client_id", F.col("segment").cast("int").alias("segment"), *SEGMENT_FEATURES
     )
-    out = out.checkpoint(eager=True)
+    out = checkpointed(out)
     prepared.unpersist()
     return model, out

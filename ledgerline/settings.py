@@ -51,6 +51,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerline/{job}/{uuid.uuid4().hex}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder now, so that later steps start from stored rows."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def staged(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet in a new folder under the checkpoint root and read it back.
 

@@ -42,22 +42,20 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType | str | None = None,
-    prefer_decimal: bool = True,
     multi_line: bool = False,
 ) -> DataFrame:
     """Scan CSV files with a header row.
 
     Without ``schema`` the column types are inferred (one extra pass over the input; pass a
-    schema for large inputs). Numbers with a fraction infer as exact decimals unless
-    ``prefer_decimal`` is false, and inferred 32-bit integers are widened to BIGINT so products
+    schema for large inputs). Numbers with a fraction infer as DOUBLE (cast them, or
+    pass a schema, where sums must be exact), and inferred 32-bit integers are widened to BIGINT so products
     of whole numbers cannot overflow. With ``schema``, columns are bound by header name, not
     position, and a header that does not match fails the read. Set ``multi_line`` only when
     quoted fields may hold line breaks: it stops Spark from splitting a file across tasks.
     """
     reader = spark.read.options(**_CSV_READ).option("multiLine", str(multi_line).lower())
     if schema is None:
-        inferred = reader.options(inferSchema="true", prefersDecimal=str(prefer_decimal).lower())
-        df = inferred.csv(path)
+        df = reader.options(inferSchema="true").csv(path)
         return widen_integrals(df, *df.columns)
     return reader.options(enforceSchema="false").schema(schema).csv(path)
 

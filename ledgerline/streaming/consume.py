@@ -13,6 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+#: Files are handled however old their time stamps are. By default Spark ignores a file that is a
+#: week older than the newest one handled, which would lose late deliveries. Spark remembers every
+#: handled path in return; archive handled files to keep busy folders short.
+KEEP_FILES = "36500d"
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -37,6 +42,7 @@ def arriving_files(
         spark.readStream.schema(schema)
         .format(file_format)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", KEEP_FILES)
         .option("maxFilesPerTrigger", str(files_per_batch))
         .options(**(options or {}))
     )

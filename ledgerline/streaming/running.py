@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.columns import day_key, keyword_count_columns, line_total
+from ledgerline.streaming.consume import KEEP_FILES
 from ledgerline.streaming.targets import KeyedTable
 
 
@@ -28,13 +29,15 @@ def file_stream(
     source_dir: str,
     schema: str,
     file_format: str = "parquet",
-    max_files_per_batch: int | None = None,
+    max_files_per_batch: int = 5000,
 ) -> DataFrame:
     """A stream of the rows of the files arriving in ``source_dir`` (searched recursively)."""
     reader = spark.readStream.schema(schema).format(file_format)
-    reader = reader.option("recursiveFileLookup", "true")
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
+    reader = reader.options(
+        recursiveFileLookup="true",
+        maxFileAge=KEEP_FILES,
+        maxFilesPerTrigger=str(max_files_per_batch),
+    )
     return reader.load(source_dir)
 
 
@@ -43,7 +46,7 @@ def run_updates_into(updates: DataFrame, table: KeyedTable, checkpoint: str) ->
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: table.upsert(batch))
+        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
         .trigger(availableNow=True)
         .start()
     )

@@ -5,12 +5,13 @@ The drop files, movements and log lines written here are made up for the tests.
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.streaming import hourly_loads, running
-from ledgerline.streaming.targets import KeyedTable, ParquetAppendTarget
+from ledgerline.streaming.targets import KeyedTable, ParquetAppendTarget, VersionedTable
 
 RUN_TS = dt.datetime(2024, 8, 1)
 
@@ -102,20 +103,20 @@ def test_merge_daily_metrics_late_lines_and_replay(spark, scratch):
     last = spark.createDataFrame(
         [("2024-01-01 10:00:00", 6.0, "b.csv")], "date string, sales_amount double, source_file string"
     ).withColumn("sales_amount", F.col("sales_amount").cast("decimal(18,2)"))
-    hourly_loads._merge_batch(spark, last, 1, target, ())
+    hourly_loads._merge_batch(last, 1, VersionedTable(target), ())
     again = hourly_loads.read_daily_metrics(spark, target)
     assert _rows(again, "date", "total_sales", "average_sales", "files") == want
 
 
 def test_keyed_table_upsert_and_replay(spark, scratch):
-    table = KeyedTable(os.path.join(scratch, "t"), ("k", "j"), buckets=4)
+    table = KeyedTable(os.path.join(scratch, "t"), ("k", "j"))
     first = spark.createDataFrame(
         [("a", 1, 1), ("b", 1, 2), (None, 1, 3), ("c", None, 4)], "k string, j int, v long"
     )
-    table.upsert(first)
+    table.upsert(first, 0)
     second = spark.createDataFrame([("a", 1, 5), (None, 1, 6), ("d", 2, 7)], "k string, j int, v long")
-    table.upsert(second)
-    table.upsert(second)
+    table.upsert(second, 1)
+    table.upsert(second, 1)
     assert _rows(table.current(spark, "k string, j int, v long"), "k", "j", "v") == [
         ("a", 1, 5), ("b", 1, 2), ("c", None, 4), ("d", 2, 7), (None, 1, 6)]
 
@@ -222,3 +223,38 @@ def test_header_only_drop_file_appends_nothing(spark, scratch):
     out = hourly_loads.load_metrics(spark, incoming, os.path.join(scratch, "ck"), target, RUN_TS)
     assert out.count() == 0
     assert out.columns == ["execution_date_time", "total_sales", "average_sales", "batch_id"]
+
+
+def test_half_written_batch_is_replayed_from_the_version_before(spark, scratch):
+    # Made-up rows: batch 1 dies while it writes, leaving a part file but no success mark.
+    path = os.path.join(scratch, "keyed")
+    table = KeyedTable(path, ("k",))
+    schema = "k int, n int"
+    table.upsert(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    second = spark.createDataFrame([(2, 21), (3, 30)], schema)
+    table.upsert(second, 1)
+    os.remove(os.path.join(path, "version=1", "_SUCCESS"))
+    again = KeyedTable(path, ("k",))
+    assert sorted(map(tuple, again.current(spark, schema).collect())) == [(1, 10), (2, 20)]
+    again.upsert(second, 1)
+    assert sorted(map(tuple, again.current(spark, schema).collect())) == [(1, 10), (2, 21), (3, 30)]
+
+
+def test_files_with_old_time_stamps_are_counted_once(spark, scratch):
+    # Made-up drop files; the second one arrives later but is stamped ten days earlier.
+    source, target = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(source)
+
+    def drop(name, line, days_ago):
+        with open(os.path.join(source, name), "w") as file:
+            file.write(f"date,sales_amount\n{line}\n")
+        stamp = time.time() - 86400 * days_ago
+        os.utime(os.path.join(source, name), (stamp, stamp))
+
+    drop("a.csv", "2024-01-02 10:00:00,5.00", 0)
+    checkpoint = os.path.join(scratch, "checkpoint")
+    hourly_loads.merge_daily_metrics(spark, source, checkpoint, target)
+    drop("b.csv", "2024-01-02 11:00:00,7.00", 10)
+    for _ in range(2):
+        rows = hourly_loads.merge_daily_metrics(spark, source, checkpoint, target).collect()
+        assert [(r["date"], r["total_sales"], r["files"]) for r in rows] == [("2024-01-02", 12.0, 2)]
