@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from ledgerline.sources.tables import read_table, require_columns
 
 #: At most this many labelled documents of each kind are learned from, chosen by a hash.
-TRAIN_TOXIC = 3_000
-TRAIN_CLEAN = 6_000
+TRAIN_TOXIC = 2_000
+TRAIN_CLEAN = 4_500
 GRADES = 3
-REJECT_FROM = 0.35
+REJECT_FROM = 0.4
 FEATURE_BITS = 22
 STEMS = (3, 4, 5, 6)
 CACHED_WORDS = 300_000
@@ -157,10 +157,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     if len(set(toxic)) < 2:
         return ToxicityModel({}, [])
     sets = [np.frombuffer(x, "<u4") for x in rows["features"]]
-    doc, found = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate(sets)
+    doc, found = np.repeat(np.arange(len(sets), dtype=np.int32), [len(x) for x in sets]), np.concatenate(sets)
     n1, n0 = toxic.sum(), (1 - toxic).sum()
-    inside = np.bincount(found, toxic[doc], 1 << FEATURE_BITS) + 0.5
-    outside = np.bincount(found, 1 - toxic[doc], 1 << FEATURE_BITS) + 0.5
+    inside = np.bincount(found[toxic[doc] == 1], minlength=1 << FEATURE_BITS) + 0.5
+    outside = np.bincount(found[toxic[doc] == 0], minlength=1 << FEATURE_BITS) + 0.5
     odds = np.log(inside / (n1 - inside + 1)) - np.log(outside / (n0 - outside + 1))
     telling = np.flatnonzero(
         odds / np.sqrt(1 / inside + 1 / outside + 1 / (n1 - inside + 1) + 1 / (n0 - outside + 1)) > 3
