@@ -95,9 +95,10 @@ def mix_documents(
     weights: tuple[float, ...] = WEIGHTS,
     budget: float = BUDGET,
     most: int = MOST_COPIES,
+    carry: list[str] | None = None,
 ) -> DataFrame:
-    """How often the mix takes each row of ``docs``: ``row`` (the row itself, as a struct),
-    ``size``, ``source_size``, ``target`` and ``copies``.
+    """How often the mix takes each row of ``docs``: ``row`` (its ``carry`` columns as a struct,
+    all by default), ``size``, ``source_size``, ``target`` and ``copies``.
 
     Sizes are word counts (null texts: 0). Sources, ordered by code point with null last, weigh
     ``weights`` in turn and share ``budget`` times all words; no target exceeds ``most`` times
@@ -125,12 +126,12 @@ def mix_documents(
     )
     named = counts.join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name")))
     tilts = _multipliers(named.select("place", "size", "n"), sources, start, most)
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    row = F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("row")
     dealt = (
-        docs.select(row, size.alias("size"), F.xxhash64("doc_id", "text").alias("tie"))
-        .join(F.broadcast(names), F.col("row.source").eqNullSafe(F.col("name")))
+        docs.select(row, "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("tie"))
+        .join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("group", F.pmod("tie", "groups"))
-        .drop("name", "groups")
+        .drop("source", "name", "groups")
     )
 
     def round_rates(table: pa.Table) -> pa.Table:
@@ -157,8 +158,8 @@ def mix_documents(
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """What a mix of all ``documents`` takes from each: ``doc_id, size, source_size, target,
     taken`` (words, repeats counted)."""
-    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
-    return mix_documents(docs).select(
+    docs = read_table(spark, root, "documents")
+    return mix_documents(docs, carry=["doc_id"]).select(
         "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
 
