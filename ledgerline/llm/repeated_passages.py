@@ -11,6 +11,10 @@ same text or another. Such strings are found by sorting suffixes, but only where
 3. Only the remaining windows are sorted. Those of one anchor at one distance are merge-sorted as
    suffixes; two suffixes are compared by a binary search for their common extension over prefix
    polynomial hashes, and neighbours that agree for a whole passage are verified byte by byte.
+
+An anchor may have too many places to sort in one task, such as one near the end of a line that a
+third of all texts share. The windows of such *crowded* anchors are counted by Spark instead, each
+under a 128-bit hash of its bytes.
 """
 
 from __future__ import annotations
@@ -27,8 +31,11 @@ PASSAGE = 200
 ANCHOR = 50
 #: Bytes of surroundings that are sorted together in one go.
 SORTED_BYTES = 8_000_000
+#: Anchors with more places than this are crowded.
+SORTED_PLACES = 20_000
 
 _BASE = 0x9E3779B97F4A7C15
+_OTHER_BASE = 0xD6E8FEB86659FD93
 _SPAN = PASSAGE - ANCHOR + 1
 _LOW = np.uint64(511)  # room for the places in two blocks of _SPAN windows
 
@@ -42,11 +49,11 @@ def _powers(base: int, n: int) -> np.ndarray:
 class _PrefixHashes:
     """Polynomial hashes modulo 2**64 of all prefixes of a byte string, and so of any part."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, base: int = _BASE):
         n = len(data)
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, n), out=self.sums[1:])
-        self.undo = _powers(pow(_BASE, -1, 2**64), n + 1)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(base, n), out=self.sums[1:])
+        self.undo = _powers(pow(base, -1, 2**64), n + 1)
 
     def __call__(self, start: np.ndarray, length) -> np.ndarray:
         return (self.sums[start + length] - self.sums[start]) * self.undo[start]
@@ -195,9 +202,47 @@ def _sort_anchors(batches):
         yield from _repeated_windows(pa.Table.from_batches(held)).to_batches()
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def _hash_windows(batches):
+    """One row for each window of the surroundings, with two hashes of its bytes."""
+    for batch in batches:
+        for rows in (batch.slice(i, 2_000) for i in range(0, batch.num_rows, 2_000)):
+            around = rows.column("around").to_pylist()
+            sizes = np.array([len(x) for x in around])
+            windows = sizes - PASSAGE + 1
+            row = np.repeat(np.arange(len(sizes)), windows)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+            data = np.frombuffer(b"".join(around), np.uint8)
+            start = (np.cumsum(sizes) - sizes)[row] + place
+            low, high = (_PrefixHashes(data, b)(start, PASSAGE) for b in (_BASE, _OTHER_BASE))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("text_key").take(pa.array(row)),
+                 pa.array(rows.column("first").to_numpy()[row] + place),
+                 pa.array(low.view(np.int64)), pa.array(high.view(np.int64))],
+                names=["text_key", "start", "low", "high"],
+            )
+
+
+def _counted_windows(around: DataFrame) -> DataFrame:
+    """Repeated windows among ``around``, found by counting hashes in partial sums, so that no
+    task has to hold all places of an anchor."""
+    windows = staged(
+        around.select("text_key", "first", "around").mapInArrow(
+            _hash_windows, "text_key bigint, start bigint, low bigint, high bigint"
+        ),
+        "crowded_windows",
+    )
+    repeated = windows.groupBy("low", "high").count().where("count > 1").drop("count")
+    return windows.join(repeated, ["low", "high"]).selectExpr(
+        "text_key", "start", f"start + {PASSAGE} AS end"
+    )
+
+
+def repeated_spans(docs: DataFrame, sorted_places: int = SORTED_PLACES) -> DataFrame:
     """``text_key, start, end``: byte ranges of ``docs`` (``text_key``, ``data`` as binary) that
-    are covered by repeated passages. Ranges may overlap; rows with one key hold one text."""
+    are covered by repeated passages. Ranges may overlap; rows with one key hold one text.
+
+    ``sorted_places`` decides only how the windows of an anchor are compared, not the result.
+    """
 
     def anchors(batches):
         for batch in batches:
@@ -221,29 +266,37 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     marked = staged(
         rows.join(shared.where("n > 1"), "anchor").select(
-            "text_key", "first", "windows", "away", "anchor", F.expr("low = high").alias("whole")
+            "text_key", "first", "windows", "away", "anchor", F.expr("low = high").alias("whole"),
+            F.expr(f"low < high AND n > {sorted_places}").alias("crowded"),
         ),
         "marked_anchors",
     )
     whole = marked.where("whole").selectExpr(
         "text_key", "first AS start", f"first + windows + {PASSAGE - 1} AS end"
     )
-    unsure = marked.where("NOT whole").groupBy("text_key").agg(
-        F.collect_list(F.struct("first", "windows", "away", "anchor")).alias("runs")
-    )
-    around = docs.join(unsure, "text_key").select("text_key", "data", F.explode("runs").alias("run"))
-    around = around.selectExpr(
-        "text_key", "run.first", "run.away", "run.anchor",
-        f"substring(data, CAST(run.first + 1 AS INT), run.windows + {PASSAGE - 1}) AS around",
-    )
+
+    def surroundings(runs: DataFrame) -> DataFrame:
+        by_text = runs.groupBy("text_key").agg(
+            F.collect_list(F.struct("first", "windows", "away", "anchor")).alias("runs")
+        )
+        found = docs.join(by_text, "text_key").select(
+            "text_key", "data", F.explode("runs").alias("run")
+        )
+        return found.selectExpr(
+            "text_key", "run.first", "run.away", "run.anchor",
+            f"substring(data, CAST(run.first + 1 AS INT), run.windows + {PASSAGE - 1}) AS around",
+        )
+
     sorted_ = (
-        around.repartition("anchor").sortWithinPartitions("anchor")
+        surroundings(marked.where("NOT whole AND NOT crowded"))
+        .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_sort_anchors, "text_key bigint, start bigint, end bigint")
     )
-    return whole.union(sorted_)
+    spans, crowded = whole.union(sorted_), marked.where("crowded")
+    return spans if crowded.isEmpty() else spans.union(_counted_windows(surroundings(crowded)))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, sorted_places: int = SORTED_PLACES) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, ``spans`` (removed byte ranges, longest
     possible, as ``start``/``end``) and ``kept`` (the remaining bytes).
 
@@ -252,7 +305,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     require_columns(docs, ["doc_id", "text"], "documents")
     data = F.coalesce("text", F.lit("")).cast("binary")
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), data.alias("data"))
-    spans = staged(repeated_spans(keyed), "repeated_spans").groupBy("text_key").agg(
+    spans = staged(repeated_spans(keyed, sorted_places), "repeated_spans").groupBy("text_key").agg(
         F.collect_list(F.struct("start", "end")).alias("found")
     )
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -161,7 +161,8 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicates.near_duplicate_report(empty).count() == 0
 
 
-def test_repeated_passages_match_brute_force(docs, empty):
+@pytest.mark.parametrize("sorted_places", [repeated_passages.SORTED_PLACES, 1])
+def test_repeated_passages_match_brute_force(docs, empty, sorted_places):
     texts = [(r[1] or "").encode() for r in ROWS]
     seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
     expected = Counter()
@@ -172,7 +173,7 @@ def test_repeated_passages_match_brute_force(docs, empty):
                 gone[i : i + 200] = True
         kept = bytes(b for b, g in zip(text, gone, strict=False) if not g)
         expected[(row[0], len(text), int((gone[1:] < gone[:-1]).sum()), kept)] += 1
-    got = repeated_passages.remove_repeats(docs).collect()
+    got = repeated_passages.remove_repeats(docs, sorted_places).collect()
     assert Counter(
         (r["doc_id"], r["n_bytes"], len(r["spans"]), bytes(r["kept"])) for r in got
     ) == expected
