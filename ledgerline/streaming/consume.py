@@ -18,6 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 #: handled path in return; archive handled files to keep busy folders short.
 KEEP_FILES = "36500d"
 
+#: How many tasks look up the files of a batch. By default every file gets a task of its own, which
+#: takes longer than reading the small files that arrive here.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -57,11 +61,17 @@ def consume_files(stream: DataFrame, checkpoint: str, on_batch: BatchHandler) ->
     Runs with ``availableNow``: everything that has arrived is processed in bounded
     micro-batches and the call returns; a later call picks up only newer files.
     """
-    query = (
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(on_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+    spark = stream.sparkSession
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
+    try:  # a query keeps the settings it was started with
+        query = (
+            stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(on_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
     query.awaitTermination()
     return query

@@ -79,6 +79,19 @@ def test_load_metrics_all_days_and_replay(spark, scratch):
     )
 
 
+def test_every_file_of_a_batch_gets_its_own_id(spark):
+    lines = spark.range(500).selectExpr(
+        "'2024-01-01 00:00:00' AS date", "CAST(1 AS DECIMAL(18,2)) AS sales_amount",
+        "concat('store_', id, '.csv') AS source_file",
+    )
+    first, again = (
+        {r["batch_id"] for r in hourly_loads.metrics_rows(part, 3, RUN_TS).collect()}
+        for part in (lines, lines.repartition(7))
+    )
+    assert first == again and len(first) == 500
+    assert {i // hourly_loads.FILE_SLOTS for i in first} == {3}
+
+
 def test_bad_date_text_fails_the_load(spark, scratch):
     incoming = os.path.join(scratch, "in")
     _drop(incoming, "bad.csv", [("not a date", "1.00")], dt.datetime(2024, 1, 3))
