@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tokens import encoder, load_vocabulary
+from ledgerline.llm.tokens import ENCODED_TEXTS, encoder, load_vocabulary
 from ledgerline.settings import staged
 from ledgerline.sources.tables import read_table, require_columns
 
@@ -38,19 +38,20 @@ def token_pieces(
     def cut(batches):
         encode = encoder(vocabulary).encode
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for i in range(0, len(texts), 256):
-                rows = []
-                for row, data in enumerate(encode(texts[i : i + 256]), i):
-                    n = len(data) // 4
+            for i in range(0, len(batch), ENCODED_TEXTS):
+                some = batch.slice(i, ENCODED_TEXTS)
+                ids, sizes = encode(some.column("text"))
+                rows, base = [], 0
+                for row, n in enumerate(sizes.tolist()):
                     first = n % capacity or capacity
                     for piece, end in enumerate(range(first, n + 1, capacity)):
                         start = end - capacity if piece else 0
-                        crc = zlib.crc32(data[4 * start : 4 * end])
+                        crc = zlib.crc32(ids[base + start : base + end])
                         rows.append((row, piece, start, end - start, crc))
+                    base += n
                 rows = np.array(rows, np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows[:, 0]))]
+                    [some.column("doc_id").take(pa.array(rows[:, 0]))]
                     + [pa.array(rows[:, 1].astype(np.int32))]
                     + [pa.array(rows[:, c]) for c in (2, 3, 4)],
                     names=["doc_id", "piece", "start", "length", "ids_crc32"],

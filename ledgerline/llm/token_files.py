@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ledgerline.llm.tokens import encoder, load_vocabulary
+from ledgerline.llm.tables import small_side
+from ledgerline.llm.tokens import ENCODED_TEXTS, encoder, load_vocabulary
 from ledgerline.settings import run_folder
 from ledgerline.sources.tables import read_table, require_columns
 
@@ -56,20 +57,19 @@ def write_token_files(
     def encode(batches):
         part, start, encode_texts = TaskContext.get().partitionId(), 0, encoder(vocabulary).encode
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for i in range(0, len(texts), 256):
-                ids = encode_texts(texts[i : i + 256])
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
+            for i in range(0, len(batch), ENCODED_TEXTS):
+                some = batch.slice(i, ENCODED_TEXTS)
+                ids, sizes = encode_texts(some.column("text"))
                 ends = np.cumsum(sizes)
-                values = np.frombuffer(b"".join(ids), "<i4")
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").slice(i, len(ids)),
-                        pa.array(np.full(len(ids), part, np.int32)),
+                        some.column("doc_id"),
+                        pa.array(np.full(len(some), part, np.int32)),
                         pa.array(start + ends - sizes),
                         pa.array(sizes),
                         pa.ListArray.from_arrays(
-                            pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(values)
+                            pa.array(np.concatenate([[0], ends]).astype(np.int32)),
+                            pa.array(ids.view("<i4")),
                         ),
                     ],
                     names=["doc_id", "part", "start_in_part", "n_tokens", "ids"],
@@ -90,7 +90,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    return rows.join(bases, "part").select(
+    return rows.join(small_side(bases), "part").select(
         "doc_id", (F.col("base") + F.col("start_in_part")).alias("start"), "n_tokens", "ids"
     )
 

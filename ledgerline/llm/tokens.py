@@ -2,21 +2,33 @@
 
 Byte-level BPE splits a text before every single space that a non-space follows, so each
 space-separated word can be encoded on its own. ``TextEncoder`` keeps the ids of the words it
-has seen and sends only new ones to the tokenizer. A text where that does not hold (double
-spaces, a word that begins with other white space) is encoded as a whole.
+has seen, sends only new ones to the tokenizer, and puts texts together from them with Arrow's
+column functions. A text where that does not hold (several spaces in a row, a space before other
+white space) or that holds a very long word is encoded as a whole.
 """
 
 from __future__ import annotations
 
 import os
-from itertools import chain
+import re
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 END_ID = 2
-CACHED_WORDS = 300_000
+CACHED_WORDS = 250_000
+#: Texts to encode in one call.
+ENCODED_TEXTS = 1_000
+#: Texts whose words depend on each other, or that hold words too long to keep.
+ENCODED_WHOLE = r" (?:[\x09-\x0d\x1c-\x20\x{85}\pZ]|$)|[^ ]{200}"
+#: Latin letters, which every version of Unicode counts as such.
+LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha())
+#: The letters a word begins with, if the tokenizer is sure to split the word behind them.
+STEM = re.compile(rf"[{LETTERS}]+(?=[\x00-@\[-`{{-\x7f]|\Z)")
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -29,8 +41,15 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _as_bytes(lists: list[list[int]]) -> list[bytes]:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    data = np.fromiter(chain.from_iterable(lists), "<u4").tobytes()
+    ends = np.cumsum([0, *map(len, lists)]) * 4
+    return [data[a:b] for a, b in pairwise(ends.tolist())]
+
+
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, each text followed by an end id.
+    """Encodes texts to ids, each text followed by an end id.
 
     A null text counts as empty and gives the end id alone. Special tokens are not added.
     """
@@ -40,58 +59,66 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.end = np.uint32(end_id).astype("<u4").tobytes()
+        self.end = np.array([end_id], "<u4").tobytes()
         self.cached_words = cached_words
-        self.cache: dict[str, bytes | None] = {}
-        self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.opens_word[i] = token.startswith("Ġ")
+        self.words: dict[str, bytes] = {}  # ids of " word"
+        self.rests: dict[str, bytes] = {}  # ids of what follows a stem
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.space = split(" ")[0][0]
+        # The model reads bytes spelled as printable characters; most keep their Latin-1 one.
+        spelled = chain.from_iterable(
+            zip(c.encode().decode("latin-1"), split(c)[0][0], strict=True) for c in LETTERS
+        )
+        self.spelling = {byte: char for byte, char in spelled if byte != char}
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return _as_bytes([e.ids for e in found])
 
     def _learn(self, words: list[str]) -> None:
-        """Cache the ids of new words; None marks words that cannot be encoded on their own."""
-        for w in words:
-            if not w or w[0].isspace():
-                self.cache[w] = None
-        words = [w for w in words if w and not w[0].isspace()]
-        groups = [words[i : i + 200] for i in range(0, len(words), 200)]
-        found = self.tokenizer.encode_batch_fast(
-            [" " + " ".join(g) for g in groups], add_special_tokens=False
-        )
-        for group, encoded in zip(groups, found, strict=True):
-            ids = np.array(encoded.ids, "<u4")
-            starts = np.flatnonzero(self.opens_word[ids])
-            if len(starts) == len(group):
-                cuts, data = [*(starts * 4).tolist(), 4 * len(ids)], ids.tobytes()
-                self.cache.update(
-                    (w, data[a:b]) for w, a, b in zip(group, cuts, cuts[1:], strict=False)
-                )
-            else:
-                self.cache.update((w, self._whole(" " + w)) for w in group)
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [t.split(" ") if t else [""] for t in texts]
-        if len(self.cache) > self.cached_words:
-            self.cache.clear()
-        get = self.cache.__getitem__
-        self._learn(
-            list(set(chain.from_iterable(s[1:] for s in split)).difference(self.cache))
+        """Keep the ids of new words. Stems go straight to the BPE model, each only once."""
+        cut = [m.end() if (m := STEM.match(w)) else 0 for w in words]
+        stems = list({w[:n] for w, n in zip(words, cut, strict=True) if n}.difference(self.words))
+        spelled = " ".join(stems).encode().decode("latin-1")
+        for byte, char in self.spelling.items():
+            spelled = spelled.replace(byte, char)
+        found = map(self.tokenizer.model.tokenize, (self.space + x for x in spelled.split(" ")))
+        if stems:
+            ids = _as_bytes([[token.id for token in tokens] for tokens in found])
+            self.words.update(zip(stems, ids, strict=True))
+        others = [(w, w[:n], w[n:] if n else " " + w)
+                  for w, n in zip(words, cut, strict=True) if w and n < len(w)]
+        rests = list({rest for _, _, rest in others}.difference(self.rests))
+        self.rests.update(zip(rests, self._encode_each(rests), strict=True))
+        self.words[""] = b""
+        for word, stem, rest in others:
+            self.words[word] = self.words[stem] + self.rests[rest]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` one after the other, and the number of ids of each text."""
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, ENCODED_WHOLE)
+        split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        starts, found = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        places = found.indices.to_numpy().astype(np.int64)
+        if len(self.words) + len(self.rests) > self.cached_words:
+            self.words.clear()
+            self.rests.clear()
+        self._learn([w for w in words if w not in self.words])
+        # No space comes before the first word of a text, so it is encoded for each text anew.
+        first = [words[i] for i in places[starts[:-1]]]
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            first[i] = texts[i].as_py()
+        parts = [*map(self.words.__getitem__, words), *self._encode_each(first), self.end]
+        places[starts[:-1]] = len(words) + np.arange(len(texts))
+        places = np.insert(places, starts[1:], len(parts) - 1)
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        lists = pa.LargeListArray.from_arrays(
+            np.concatenate([[0], np.cumsum(sizes)]), np.frombuffer(b"".join(parts), "<u4")
         )
-        out = []
-        for text, words in zip(texts, split, strict=True):
-            if not text:
-                out.append(self.end)
-                continue
-            try:
-                if not words[0]:
-                    raise TypeError("the text begins with a space")
-                ids = self._whole(words[0]) + b"".join(map(get, words[1:]))
-            except TypeError:  # a word marked None: the words of this text depend on each other
-                ids = self._whole(text)
-            out.append(ids + self.end)
-        return out
+        ids = lists.take(pa.array(places)).flatten().to_numpy()
+        return ids, np.add.reduceat(sizes[places], starts[:-1] + np.arange(len(texts)))
 
 
 _encoders: dict[int, TextEncoder] = {}

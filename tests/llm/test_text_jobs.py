@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -19,7 +20,7 @@ from ledgerline.llm import (
     repeated_passages,
     token_files,
 )
-from ledgerline.llm.tokens import load_vocabulary
+from ledgerline.llm.tokens import TextEncoder, load_vocabulary
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n bigint, kept string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -65,6 +66,20 @@ def token_ids(spark):
     )
 
 
+def test_any_text_gets_the_ids_of_the_tokenizer(spark, token_ids):
+    # Made-up texts: letters, marks, digits and white space of many kinds in any order.
+    pieces = ["a", "B", "é", "ñ", "ª", "日本", "и", "\u0301", "\u00a0", "\u3000", "\x85", "\x1c", " ", " ",
+              "  ", "\n", "\r\n", "\t", ".", "'s", "'ll", "1", "²", "_", "Ġ", "𝄞", "the", "ing", "x" * 210]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 25))) for _ in range(3000)] + [None]
+    small = TextEncoder(load_vocabulary(spark).value, cached_words=100)
+    for i in range(0, len(texts), 500):
+        ids, sizes = small.encode(pa.array(texts[i : i + 500], pa.string()))
+        expected = [token_ids(t) for t in texts[i : i + 500]]
+        assert sizes.tolist() == [len(x) for x in expected]
+        assert ids.tolist() == np.concatenate(expected).tolist()
+
+
 def _order(row):
     return (row[0] is not None, row[0] or 0)
 
