@@ -3,8 +3,10 @@
 A fixed cut-off that suits English news drops good German or good code. Here every language and
 source gets its own limits: mergeable quantile sketches (one small sketch per task and group,
 merged by Spark) estimate the quartiles of each measure, and a document fails when it lies far
-outside the usual range of its group. Two plain rules come first: too few words, or too much of
-the text repeating itself.
+outside the usual range of its group. The quartiles of a few documents follow any odd one among
+them, so small groups take the limits of their language, and those of a rare language the limits
+of the whole corpus. Two plain rules come first: too few words, or too much of the text repeating
+itself.
 
 Everything is built from Spark's own functions.
 """
@@ -31,6 +33,8 @@ MEASURES = {
     "repeat_share": ("n_repeat_words / nullif(n_words, 0)", 0.1),
 }
 SKETCH_ACCURACY = 1000
+#: Limits are learned from at least this many documents, if the corpus has them.
+LEAST_DOCS = 100
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -86,11 +90,44 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def quality_verdicts(docs: DataFrame, reach: float = REACH) -> DataFrame:
+def group_quartiles(passed: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
+    """``of_lang, of_source`` and the quartiles of every measure that hold for the group.
+
+    They are those of the group, of its language or of all rows: the first with ``least_docs``.
+    """
+    pools = staged(
+        passed.groupingSets([["lang", "source"], ["lang"], []], "lang", "source").agg(
+            F.grouping_id().alias("level"),
+            F.count(F.lit(1)).alias("n"),
+            F.struct(*[
+                F.percentile_approx(m, [0.25, 0.75], SKETCH_ACCURACY).alias(m) for m in MEASURES
+            ]).alias("own"),
+        ),
+        "quartiles",
+    )
+    languages = pools.where("level = 1").selectExpr("lang AS any_lang", "n AS n_lang", "own AS by_lang")
+    corpus = pools.where("level = 3").selectExpr("own AS overall")
+    return (
+        pools.where("level = 0")
+        .join(languages, F.expr("lang <=> any_lang"))
+        .crossJoin(F.broadcast(corpus))  # one row
+        .selectExpr(
+            "lang AS of_lang",
+            "source AS of_source",
+            f"""CASE WHEN n >= {least_docs} THEN own WHEN n_lang >= {least_docs} THEN by_lang
+                 ELSE overall END AS held""",
+        )
+        .select("of_lang", "of_source", "held.*")
+    )
+
+
+def quality_verdicts(
+    docs: DataFrame, reach: float = REACH, least_docs: int = LEAST_DOCS
+) -> DataFrame:
     """One row per input row: ``doc_id``, the counts, ``base_failed`` and ``kept``.
 
-    Null languages and sources form groups of their own. A group's limits are learned from its
-    documents that pass the two plain rules; a group without any has none to apply.
+    Null languages and sources form groups of their own. Limits are learned from the documents
+    that pass the two plain rules.
     """
     require_columns(docs, ["doc_id", "text", "lang", "source"], "documents")
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
@@ -100,13 +137,10 @@ def quality_verdicts(docs: DataFrame, reach: float = REACH) -> DataFrame:
         ),
         "text_measures",
     )
-    quartiles = judged.where("NOT base_failed").groupBy("lang", "source").agg(
-        *[F.percentile_approx(m, [0.25, 0.75], SKETCH_ACCURACY).alias(m) for m in MEASURES]
-    )
     limits = small_side(
-        quartiles.selectExpr(
-            "lang AS of_lang",
-            "source AS of_source",
+        group_quartiles(judged.where("NOT base_failed"), least_docs).selectExpr(
+            "of_lang",
+            "of_source",
             *[
                 f"{m}[{i}] {sign} {reach} * greatest({m}[1] - {m}[0], {least}) AS {side}_{m}"
                 for m, (_, least) in MEASURES.items()

@@ -213,6 +213,23 @@ def test_quality_measures_match_plain_python(docs, empty):
     assert quality_rules.quality_verdicts(empty).count() == 0
 
 
+def test_small_groups_face_the_limits_of_larger_ones(spark):
+    # Made-up texts: 180 sources of two documents, a large one full of symbols, a rare language.
+    rng = random.Random(6)
+
+    def text(end=""):
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) + end for _ in range(60))
+
+    odd = {0, 11, 22}
+    rows = [(i, text("#$%" if i in odd else ""), "aa", f"s{i // 2}") for i in range(360)]
+    rows += [(i, text("#$%"), "bb", "code") for i in range(360, 460)]
+    rows += [(460, text("#$%"), "cc", None), (461, text(), "cc", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    got = quality_rules.quality_verdicts(docs).collect()
+    assert len(got) == len(rows) and not any(r["base_failed"] for r in got)
+    assert {r["doc_id"] for r in got if not r["kept"]} == odd | {460}
+
+
 def test_mix_meets_its_targets(docs, empty):
     got = mixing.mix_documents(docs).collect()
     taken, target, largest = Counter(), {}, Counter()
