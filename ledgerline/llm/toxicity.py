@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources.tables import read_table, require_columns
 
-#: At most this many labelled documents of each kind are learned from, chosen by a hash.
+#: At most this many labelled documents of each kind are learned from, chosen by a hash. Each then
+#: counts for as many as it was chosen from, so that probabilities fit the ratio of all labels.
 TRAIN_TOXIC = 2_000
 TRAIN_CLEAN = 4_500
 GRADES = 3
-REJECT_FROM = 0.4
+#: Chosen on held-out labels: about where toxic texts missed and clean ones rejected are fewest.
+REJECT_FROM = 0.25
 FEATURE_BITS = 22
 STEMS = (3, 4, 5, 6)
 CACHED_WORDS = 300_000
@@ -44,24 +46,25 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    docs: np.ndarray, features: np.ndarray, grades: np.ndarray, penalty: float = 1e-4,
-    steps: int = 600,
+    docs: np.ndarray, features: np.ndarray, grades: np.ndarray, counts: np.ndarray,
+    penalty: float = 1e-4, steps: int = 600,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and increasing thresholds from (doc, feature) pairs and one grade per document.
 
-    Accelerated proximal gradient descent on the mean negative log-likelihood plus an L1 penalty.
-    Grades that no document has get no threshold.
+    ``counts`` says how many documents each one stands for. Accelerated proximal gradient
+    descent on the mean negative log-likelihood plus an L1 penalty. Grades that no document has
+    get no threshold.
     """
     n, width = len(grades), int(features.max(initial=0)) + 1
     present, y = np.unique(grades, return_inverse=True)
-    cuts = len(present) - 1
-    share = np.array([(y > k).mean() for k in range(cuts)])
+    cuts, counts = len(present) - 1, counts / counts.mean()
+    share = np.array([(counts * (y > k)).mean() for k in range(cuts)])
     theta = -np.log(share / (1 - share))
     w = np.zeros(width)
     v = np.random.default_rng(0).random(width)
     for _ in range(20):  # largest eigenvalue, for a step size that always descends
         v /= np.linalg.norm(v) + 1e-12
-        v = np.bincount(features, np.bincount(docs, v[features], n)[docs], width)
+        v = np.bincount(features, (counts * np.bincount(docs, v[features], n))[docs], width)
     rate = 1 / (np.linalg.norm(v) / n / 4 + 1)
     ahead, momentum = w, 1.0
     for _ in range(steps):
@@ -69,12 +72,12 @@ def fit_ordinal(
         edges = np.concatenate([[-np.inf], theta, [np.inf]])
         low, high = _sigmoid(s - edges[y]), _sigmoid(s - edges[y + 1])
         low, high = np.where(y == 0, 1.0, low), np.where(y == cuts, 0.0, high)
-        g = np.bincount(features, (low + high - 1)[docs], width) / n
+        g = np.bincount(features, (counts * (low + high - 1))[docs], width) / n
         step = ahead - rate * g
         new = np.sign(step) * np.maximum(np.abs(step) - rate * penalty, 0)
         nxt = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         ahead, w, momentum = new + (momentum - 1) / nxt * (new - w), new, nxt
-        p = np.maximum(low - high, 1e-9)
+        p = np.maximum(low - high, 1e-9) / counts
         up = np.array([(low * (1 - low) / p)[y == k + 1].sum() for k in range(cuts)])
         down = np.array([(high * (1 - high) / p)[y == k].sum() for k in range(cuts)])
         theta = np.maximum.accumulate(theta - (up - down) / n + 1e-3 * np.arange(cuts))
@@ -133,6 +136,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     require_columns(docs, ["doc_id", "text"], "documents")
     require_columns(labels, ["doc_id", "toxic"], "labels")
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
+    labelled = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     order = F.xxhash64("doc_id")
     chosen = known.where("toxic = 1").orderBy(order).limit(TRAIN_TOXIC).union(
         known.where("toxic = 0").orderBy(order).limit(TRAIN_CLEAN)
@@ -172,7 +176,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     held = np.bincount(doc, odds[telling][found], len(toxic))
     limits = np.quantile(held[toxic == 1], [k / GRADES for k in range(1, GRADES)])
     grades = np.where(toxic == 1, 1 + np.searchsorted(limits, held), 0)
-    weights, thresholds = fit_ordinal(doc, found, grades)
+    chosen_from = [max(1, labelled[0] / TRAIN_CLEAN), max(1, labelled[1] / TRAIN_TOXIC)]
+    weights, thresholds = fit_ordinal(doc, found, grades, np.array(chosen_from)[toxic])
     return ToxicityModel(
         {int(telling[i]): float(weights[i]) for i in np.flatnonzero(weights)}, thresholds.tolist()
     )

@@ -51,6 +51,22 @@ def test_toxic_words_are_found_with_any_ending(spark):
     assert toxicity.drop_toxic(docs, unlabelled).count() == len(rows)
 
 
+def test_toxicity_keeps_the_ratio_of_all_labels(spark, monkeypatch):
+    # Made-up texts: of those with "grumf" a sixth are toxic, of all a tenth.
+    rng = random.Random(5)
+    rows = []
+    for i in range(2000):
+        toxic = i % 10 == 0
+        said = i // 10 % 5 < 3 if toxic else i % 3 == 1
+        rows.append((i, _text(rng, "aa", 12) + (" grumf" if said else ""), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    monkeypatch.setattr(toxicity, "TRAIN_CLEAN", 200)
+    model = toxicity.train_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    fresh = spark.createDataFrame([(0, "grumf"), (1, "")], "doc_id bigint, text string")
+    got = {r["doc_id"]: r for r in toxicity.grade_documents(fresh, model).collect()}
+    assert got[0]["severity"] > got[1]["severity"] and not got[0]["toxic"]
+
+
 def test_url_rules_and_trees(spark):
     # Made-up URLs: bad sites have two hyphens and digits in their names.
     rng = random.Random(4)
