@@ -28,7 +28,7 @@ WORD = re.compile(r"[^\W\d_]+")
 CHAIN = 64
 FEATURE_BITS = 18
 LEXICON = 2_000
-#: At most this many labelled documents of each language are learned from, chosen by a hash.
+#: At most this many different labelled texts of each language are learned from, chosen by a hash.
 TRAIN_DOCS = 250
 TRAIN_CHAINS = 2_000
 #: How often a training chain changes language, to teach the transitions code-switching.
@@ -187,8 +187,8 @@ def train_language_model(labelled: DataFrame, per_language: int = TRAIN_DOCS):
     texts = {}
     for lang in languages:
         own = known.where(F.col("lang") == lang)
-        last = own.select("order").orderBy("order").limit(per_language).agg(F.max("order"))
-        chosen = own.where(F.col("order") <= last.first()[0]).limit(per_language)
+        last = own.select("order").distinct().orderBy("order").limit(per_language).agg(F.max("order"))
+        chosen = own.where(F.col("order") <= last.first()[0]).distinct().limit(per_language)
         found = [r["text"] for r in chosen.orderBy("order").collect()]
         if any(WORD.search(t) for t in found):
             texts[lang] = found

@@ -27,6 +27,16 @@ def test_languages_of_unseen_and_mixed_texts(spark):
     assert [r[0] for r in nothing] == ["und"]
 
 
+def test_languages_are_learned_from_different_texts(spark, monkeypatch):
+    # Made-up texts, each of them 50 times.
+    rng = random.Random(7)
+    texts = [_text(rng, "aa", 5) for _ in range(20)]
+    monkeypatch.setattr(language_id, "fit_language_model", lambda texts: texts)
+    rows = spark.createDataFrame([(t, "aa") for t in texts * 50], "text string, lang string")
+    learned = language_id.train_language_model(rows, per_language=10)["aa"]
+    assert len(learned) == len(set(learned)) == 10
+
+
 def test_toxic_words_are_found_with_any_ending(spark):
     # Made-up insults: words that begin with "grumf" or "zortle".
     rng = random.Random(2)
