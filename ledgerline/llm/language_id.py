@@ -6,8 +6,9 @@ itself; learned transitions say how likely the language changes from one word to
 Forward-backward gives each word's probabilities, and a document gets the language with the
 largest mean.
 
-Chains run over consecutive words of one text, at most ``CHAIN`` at a time, so that thousands of
-chains advance together in numpy; every word of a text lies in exactly one chain.
+A text is cut into chains of ``CHAIN`` words, so that thousands of them advance together in numpy.
+What the words before and after a chain say is carried into it, so every word gets the
+probabilities that one chain over the whole text would give.
 """
 
 from __future__ import annotations
@@ -46,21 +47,51 @@ def word_features(word: str, lexicon: frozenset[str] | set[str]) -> list[int]:
     return [zlib.crc32(p.encode("utf-8", "replace")) >> (32 - FEATURE_BITS) for p in parts]
 
 
-def forward_backward(emit: np.ndarray, mask: np.ndarray, moves: np.ndarray):
+def chain_messages(emit: np.ndarray, mask: np.ndarray, moves: np.ndarray, links: np.ndarray):
+    """What the rest of a text says about the first and the last word of each of its chains.
+
+    ``links`` has the number of chains of every text; they follow each other in ``emit``.
+    """
+    n, steps, k = emit.shape
+    before, after = np.ones((2, n, k), emit.dtype)
+    own = np.flatnonzero(np.repeat(links > 1, links))
+    through = np.zeros((n, k, k), emit.dtype)  # from the first word of a chain to its last
+    now = emit[own, 0, :, None] * np.eye(k, dtype=emit.dtype)
+    for t in range(1, steps):
+        nxt = (now.reshape(-1, k) @ moves).reshape(now.shape) * emit[own, t, None]
+        nxt /= nxt.sum((1, 2), keepdims=True)
+        now = np.where(mask[own, t, None, None], nxt, now)
+    through[own] = now
+    first = np.cumsum(links) - links
+    for j in range(1, links.max(initial=0)):
+        live = links > j
+        row = first[live] + j
+        said = np.einsum("ni,nij->nj", before[row - 1], through[row - 1]) @ moves
+        before[row] = said / said.sum(1, keepdims=True)
+        row = (first + links)[live] - j
+        said = np.einsum("nij,nj->ni", through[row], after[row]) @ moves.T
+        after[row - 1] = said / said.sum(1, keepdims=True)
+    return before, after
+
+
+def forward_backward(emit: np.ndarray, mask: np.ndarray, moves: np.ndarray, before=1, after=1):
     """Marginals of every word, and expected moves between languages.
 
     ``emit`` (chains, words, languages) and ``moves`` (languages, languages) are potentials, not
-    logarithms; ``mask`` marks real words, which fill each chain from its start.
+    logarithms; ``mask`` marks real words, which fill each chain from its start. ``before`` and
+    ``after`` are what is known about the first and the last word of each chain from outside it.
     """
     n, steps, k = emit.shape
     ahead, back = np.empty_like(emit), np.ones_like(emit)
-    now = emit[:, 0] / emit[:, 0].sum(1, keepdims=True)
+    now = emit[:, 0] * before
+    now /= now.sum(1, keepdims=True)
     ahead[:, 0] = now
     for t in range(1, steps):
         now = (now @ moves) * emit[:, t]
         now /= now.sum(1, keepdims=True)
         ahead[:, t] = now
-    now = np.ones((n, k), emit.dtype)
+    back[:, -1] = after
+    now = back[:, -1]
     for t in range(steps - 2, -1, -1):
         nxt = (emit[:, t + 1] * now) @ moves.T
         now = np.where(mask[:, t + 1, None], nxt / nxt.sum(1, keepdims=True), 1)
@@ -114,7 +145,9 @@ class LanguageModel:
         mask = np.zeros(emit.shape[:2], bool)
         emit[row, place % CHAIN] = self._emissions(words)
         mask[row, place % CHAIN] = True
-        found = forward_backward(emit, mask, np.exp(self.moves))[0][row, place % CHAIN]
+        moves = np.exp(self.moves)
+        around = chain_messages(emit, mask, moves, links)
+        found = forward_backward(emit, mask, moves, *around)[0][row, place % CHAIN]
         return np.split(found, np.cumsum(sizes)[:-1])
 
 

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from ledgerline.llm import language_id, toxicity, url_filter
 
 SOUNDS = {"aa": ["ka", "to", "mi", "ren"], "bb": ["sch", "ung", "ver", "ei"]}
@@ -27,6 +29,21 @@ def test_languages_of_unseen_and_mixed_texts(spark):
     assert [r[0] for r in nothing] == ["und"]
 
 
+def test_words_know_their_whole_text():
+    rng = np.random.default_rng(8)
+    weights = rng.normal(0, 0.2, (1 << language_id.FEATURE_BITS, 3))
+    model = language_id.LanguageModel(["a", "b", "c"], set(), weights, rng.normal(0, 1, (3, 3)) + 3 * np.eye(3))
+    words = _text(random.Random(8), "aa", 700).split()
+    texts = [words[:n] for n in (200, 0, 64, 1, 128, 65, 700)]
+    for text, found in zip(texts, model.word_marginals(texts), strict=True):
+        assert len(found) == len(text)
+        if text:
+            emit = model._emissions(text)[None]
+            mask = np.ones(emit.shape[:2], bool)
+            whole = language_id.forward_backward(emit, mask, np.exp(model.moves))[0][0]
+            assert np.allclose(found, whole, atol=1e-4)
+
+
 def test_languages_are_learned_from_different_texts(spark, monkeypatch):
     # Made-up texts, each of them 50 times.
     rng = random.Random(7)
