@@ -26,7 +26,7 @@ RULES = (
 )
 #: Words that label a URL as bad when its host has one between dots or hyphens.
 BAD_SITE_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
-#: At most this many labelled URLs are learned from, chosen by a hash.
+#: The trees are fitted to at most this many labelled URLs, chosen by a hash.
 TRAIN_ROWS = 50_000
 FEATURES = ("length", "host_length", "depth", "digits", "entropy", "hyphens", "parameters",
             "suffix_urls", "suffix_bad")
@@ -83,7 +83,7 @@ def judge_urls(
         "url", F.col("bad").cast("double").alias("bad")
     )
     train = _lexical(url_parts(known.orderBy(F.xxhash64("url"), "url").limit(train_rows)))
-    suffixes = small_side(train.groupBy("suffix").agg(
+    suffixes = small_side(_lexical(url_parts(known)).groupBy("suffix").agg(
         F.count("bad").cast("double").alias("suffix_urls"), F.avg("bad").alias("suffix_bad")
     ))
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")

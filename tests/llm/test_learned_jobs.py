@@ -94,6 +94,23 @@ def test_toxicity_keeps_the_ratio_of_all_labels(spark, monkeypatch):
     assert got[0]["severity"] > got[1]["severity"] and not got[0]["toxic"]
 
 
+def test_rare_suffixes_are_known_from_all_labelled_urls(spark):
+    # Made-up URLs that differ only in their suffix: half of the 60 suffixes are bad.
+    rng = random.Random(9)
+    suffixes = [f"{a}{b}" for a in "abcdef" for b in "klmnopqrst"]
+
+    def url(suffix):
+        return f"http://{''.join(rng.choices('abcdefgh', k=6))}.{suffix}/x"
+
+    known = [(url(s), i % 2) for i, s in enumerate(suffixes) for _ in range(10)]
+    fresh = [url(s) for s in suffixes]
+    got = {r["url"]: r["verdict"] for r in url_filter.judge_urls(
+        spark.createDataFrame([(u,) for u in fresh], "url string"),
+        spark.createDataFrame(known, "url string, bad int"), rules=(), train_rows=40,
+    ).collect()}
+    assert [got[u] for u in fresh] == ["allow", "block"] * 30
+
+
 def test_url_rules_and_trees(spark):
     # Made-up URLs: bad sites have two hyphens and digits in their names.
     rng = random.Random(4)
