@@ -713,3 +713,40 @@ SELECT account_id, date, COUNT(*) AS trans_count,
        MAX(CASE WHEN rn = 1 THEN balance END) AS closing_balance
 FROM ranked GROUP BY account_id, date
 """
+
+
+def cash_structuring_alerts(trans: DataFrame, limit: int = 10_000, days: int = 7) -> DataFrame:
+    """Accounts whose small cash deposits reach the reporting ``limit`` together within ``days``.
+
+    Small deposits are 'cash deposit' movements below ``limit``; repeated rows count once. One row
+    per account and date with a small deposit where those of the date and the calendar days before
+    it sum to ``limit`` or more: their number (``deposits``) and sum (``total``). The window runs
+    over daily sums, so an account with millions of deposits sends one row a day to it.
+    """
+    require_columns(trans, ["trans_id", "account_id", "date", "operation", "amount"], "trans")
+    daily = (
+        trans.where(F.col("account_id").isNotNull() & (F.col("operation") == "cash deposit"))
+        .where(F.col("amount") < limit)
+        .select("trans_id", "account_id", "date", "amount").distinct()
+        .groupBy("account_id", "date")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("paid"))
+    )
+    week = (
+        Window.partitionBy("account_id").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+    )
+    return daily.select(
+        "account_id", "date", F.sum("n").over(week).alias("deposits"),
+        F.sum("paid").over(week).cast("decimal(28,2)").alias("total"),
+    ).where(F.col("total") >= limit)
+
+
+CASH_STRUCTURING_ALERTS_SQL = """
+WITH small AS (
+  SELECT DISTINCT trans_id, account_id, date, amount FROM trans
+  WHERE operation = 'cash deposit' AND account_id IS NOT NULL AND amount < 10000
+)
+SELECT d.account_id, d.date, COUNT(*) AS deposits, CAST(SUM(s.amount) AS DECIMAL(28,2)) AS total
+FROM (SELECT DISTINCT account_id, date FROM small) d
+JOIN small s ON s.account_id = d.account_id AND s.date BETWEEN d.date - 6 AND d.date
+GROUP BY 1, 2 HAVING SUM(s.amount) >= 10000
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import approx, bank, hourly, households, logs, models, sales
+from ledgerline.operators import approx, bank, hourly, households, loans, logs, models, sales
 from ledgerline.sources.tables import read_table
 
 
@@ -255,6 +255,39 @@ def log_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     return logs.dedup_lines(_t(spark, root, "log_lines"))
 
 
+def log_message_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Log messages that differ only in their numbers, grouped per level."""
+    return logs.message_patterns(_t(spark, root, "log_lines"))
+
+
+def log_error_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Error lines of each node grouped into incidents by gaps of over 15 minutes."""
+    return logs.error_incidents(_t(spark, root, "log_lines"))
+
+
+def hourly_store_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Hours without any sales line per store and day."""
+    return hourly.store_gaps(_t(spark, root, "hourly_sales"))
+
+
+# Loans and alerts ---------------------------------------------------------------------------
+
+
+def cash_structuring_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose small cash deposits of a week reach the reporting limit together."""
+    return bank.cash_structuring_alerts(_t(spark, root, "trans"))
+
+
+def loan_payment_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Expected and observed payments per running loan and month, with the arrears so far."""
+    return loans.payment_schedule(_t(spark, root, "loan"), _t(spark, root, "loan_ledger"))
+
+
+def loan_arrears_ageing(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each running loan's instalments is overdue, and for how long."""
+    return loans.arrears_ageing(_t(spark, root, "loan"), _t(spark, root, "loan_ledger"))
+
+
 # Sketches -----------------------------------------------------------------------------------
 
 

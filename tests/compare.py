@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "account", "client_data", "disp", "district_data", "trans", "loan", "order_data",
-    "sales_data", "hourly_sales", "log_lines",
+    "sales_data", "hourly_sales", "log_lines", "loan_ledger",
 )
 
 
@@ -41,6 +41,8 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, int):
         return _norm(float(v)) if abs(v) < 2**53 else v
     return v

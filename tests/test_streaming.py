@@ -246,7 +246,7 @@ def test_half_written_batch_is_replayed_from_the_version_before(spark, scratch):
     table.upsert(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
     second = spark.createDataFrame([(2, 21), (3, 30)], schema)
     table.upsert(second, 1)
-    os.remove(os.path.join(path, "version=1", "_SUCCESS"))
+    os.remove(os.path.join(path, "slot=1", "_SUCCESS"))
     again = KeyedTable(path, ("k",))
     assert sorted(map(tuple, again.current(spark, schema).collect())) == [(1, 10), (2, 20)]
     again.upsert(second, 1)
