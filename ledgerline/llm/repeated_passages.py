@@ -13,17 +13,24 @@ same text or another. Such strings are found by sorting suffixes, but only where
    polynomial hashes, and neighbours that agree for a whole passage are verified byte by byte.
 
 An anchor may have too many places to sort in one task, such as one near the end of a line that a
-third of all texts share. The windows of such *crowded* anchors are counted by Spark instead, each
-under a 128-bit hash of its bytes.
+third of all texts share. The windows of such *crowded* anchors are counted by Spark instead.
+
+Polynomial hashes only propose what may be equal, since texts can be written to collide in them.
+What goes is confirmed byte by byte or, for surroundings and crowded windows, by BLAKE2b digests
+under a key drawn for each run. Copies of a whole text share their findings.
 """
 
 from __future__ import annotations
 
+import os
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.tables import stored_for_now
 from ledgerline.settings import staged
 from ledgerline.sources.tables import read_table, require_columns
 
@@ -35,7 +42,6 @@ SORTED_BYTES = 8_000_000
 SORTED_PLACES = 20_000
 
 _BASE = 0x9E3779B97F4A7C15
-_OTHER_BASE = 0xD6E8FEB86659FD93
 _SPAN = PASSAGE - ANCHOR + 1
 _LOW = np.uint64(511)  # room for the places in two blocks of _SPAN windows
 
@@ -49,11 +55,11 @@ def _powers(base: int, n: int) -> np.ndarray:
 class _PrefixHashes:
     """Polynomial hashes modulo 2**64 of all prefixes of a byte string, and so of any part."""
 
-    def __init__(self, data: np.ndarray, base: int = _BASE):
+    def __init__(self, data: np.ndarray):
         n = len(data)
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(base, n), out=self.sums[1:])
-        self.undo = _powers(pow(base, -1, 2**64), n + 1)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, n), out=self.sums[1:])
+        self.undo = _powers(pow(_BASE, -1, 2**64), n + 1)
 
     def __call__(self, start: np.ndarray, length) -> np.ndarray:
         return (self.sums[start + length] - self.sums[start]) * self.undo[start]
@@ -64,9 +70,17 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def text_anchors(data: bytes) -> tuple[np.ndarray, ...]:
+def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray, key: bytes, longs: int) -> np.ndarray:
+    """A keyed digest of each part of ``data``, as one row of ``longs`` 64-bit numbers."""
+    view, size = memoryview(data), 8 * longs
+    parts = zip(starts.tolist(), ends.tolist())
+    found = [blake2b(view[a:b], digest_size=size, key=key).digest() for a, b in parts]
+    return np.frombuffer(b"".join(found), np.int64).reshape(-1, longs)
+
+
+def text_anchors(data: bytes, key: bytes) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: first window, number of windows, distance from the first
-    window to the anchor, hash of the anchor, hash of the run's surroundings."""
+    window to the anchor, hash of the anchor, digest of the run's surroundings."""
     if len(data) < PASSAGE:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     hashes = _PrefixHashes(np.frombuffer(data, np.uint8))
@@ -87,8 +101,8 @@ def text_anchors(data: bytes) -> tuple[np.ndarray, ...]:
     runs = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
     sizes = np.diff(np.append(runs, windows))
     away = anchor[runs] - runs
-    around = _mixed(hashes(runs, sizes + PASSAGE - 1) + (away * 1024 + sizes).astype(np.uint64))
-    return runs, sizes, away, grams[anchor[runs]].view(np.int64), around.view(np.int64)
+    around = _digests(data, runs, runs + sizes + PASSAGE - 1, key, 1)[:, 0]
+    return runs, sizes, away, grams[anchor[runs]].view(np.int64), around
 
 
 class SuffixSorter:
@@ -202,8 +216,8 @@ def _sort_anchors(batches):
         yield from _repeated_windows(pa.Table.from_batches(held)).to_batches()
 
 
-def _hash_windows(batches):
-    """One row for each window of the surroundings, with two hashes of its bytes."""
+def _digest_windows(batches, key: bytes):
+    """One row for each window of the surroundings, with a 128-bit digest of its bytes."""
     for batch in batches:
         for rows in (batch.slice(i, 2_000) for i in range(0, batch.num_rows, 2_000)):
             around = rows.column("around").to_pylist()
@@ -211,23 +225,23 @@ def _hash_windows(batches):
             windows = sizes - PASSAGE + 1
             row = np.repeat(np.arange(len(sizes)), windows)
             place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-            data = np.frombuffer(b"".join(around), np.uint8)
             start = (np.cumsum(sizes) - sizes)[row] + place
-            low, high = (_PrefixHashes(data, b)(start, PASSAGE) for b in (_BASE, _OTHER_BASE))
+            found = _digests(b"".join(around), start, start + PASSAGE, key, 2)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("text_key").take(pa.array(row)),
                  pa.array(rows.column("first").to_numpy()[row] + place),
-                 pa.array(low.view(np.int64)), pa.array(high.view(np.int64))],
+                 pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())],
                 names=["text_key", "start", "low", "high"],
             )
 
 
-def _counted_windows(around: DataFrame) -> DataFrame:
-    """Repeated windows among ``around``, found by counting hashes in partial sums, so that no
+def _counted_windows(around: DataFrame, key: bytes) -> DataFrame:
+    """Repeated windows among ``around``, found by counting digests in partial sums, so that no
     task has to hold all places of an anchor."""
     windows = staged(
         around.select("text_key", "first", "around").mapInArrow(
-            _hash_windows, "text_key bigint, start bigint, low bigint, high bigint"
+            lambda batches: _digest_windows(batches, key),
+            "text_key binary, start bigint, low bigint, high bigint",
         ),
         "crowded_windows",
     )
@@ -238,17 +252,19 @@ def _counted_windows(around: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, sorted_places: int = SORTED_PLACES) -> DataFrame:
-    """``text_key, start, end``: byte ranges of ``docs`` (``text_key``, ``data`` as binary) that
+    """``text_key, start, end``: byte ranges of ``docs`` (``text_key``, ``data``, both binary) that
     are covered by repeated passages. Ranges may overlap; rows with one key hold one text.
 
     ``sorted_places`` decides only how the windows of an anchor are compared, not the result.
     """
+    key = os.urandom(16)
 
     def anchors(batches):
         for batch in batches:
             keys = batch.column("text_key")
             for i in range(0, batch.num_rows, 200):
-                found = [text_anchors(d or b"") for d in batch.column("data")[i : i + 200].to_pylist()]
+                texts = batch.column("data")[i : i + 200].to_pylist()
+                found = [text_anchors(d or b"", key) for d in texts]
                 first, windows, away, anchor, around = map(np.concatenate, zip(*found))
                 row = np.repeat(np.arange(i, i + len(found)), [len(f[0]) for f in found])
                 yield pa.RecordBatch.from_arrays(
@@ -258,26 +274,24 @@ def repeated_spans(docs: DataFrame, sorted_places: int = SORTED_PLACES) -> DataF
                     names=["text_key", "first", "windows", "away", "anchor", "around"],
                 )
 
-    fields = "text_key bigint, first bigint, windows smallint, away smallint, anchor bigint"
-    rows = staged(docs.select("text_key", "data").mapInArrow(anchors, f"{fields}, around bigint"),
-                  "anchors")
-    shared = rows.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), F.min("around").alias("low"), F.max("around").alias("high")
-    )
-    marked = staged(
-        rows.join(shared.where("n > 1"), "anchor").select(
+    fields = "text_key binary, first bigint, windows smallint, away smallint, anchor bigint"
+    found = docs.select("text_key", "data").mapInArrow(anchors, f"{fields}, around bigint")
+    with stored_for_now(found, "anchors") as rows:
+        shared = rows.groupBy("anchor").agg(
+            F.count(F.lit(1)).alias("n"), F.min("around").alias("low"), F.max("around").alias("high")
+        )
+        marks = rows.join(shared.where("n > 1"), "anchor").select(
             "text_key", "first", "windows", "away", "anchor", F.expr("low = high").alias("whole"),
             F.expr(f"low < high AND n > {sorted_places}").alias("crowded"),
-        ),
-        "marked_anchors",
-    )
+        )
+        marked = staged(marks, "marked_anchors")
     whole = marked.where("whole").selectExpr(
         "text_key", "first AS start", f"first + windows + {PASSAGE - 1} AS end"
     )
 
     def surroundings(runs: DataFrame) -> DataFrame:
         by_text = runs.groupBy("text_key").agg(
-            F.collect_list(F.struct("first", "windows", "away", "anchor")).alias("runs")
+            F.collect_set(F.struct("first", "windows", "away", "anchor")).alias("runs")
         )
         found = docs.join(by_text, "text_key").select(
             "text_key", "data", F.explode("runs").alias("run")
@@ -290,10 +304,10 @@ def repeated_spans(docs: DataFrame, sorted_places: int = SORTED_PLACES) -> DataF
     sorted_ = (
         surroundings(marked.where("NOT whole AND NOT crowded"))
         .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_sort_anchors, "text_key bigint, start bigint, end bigint")
+        .mapInArrow(_sort_anchors, "text_key binary, start bigint, end bigint")
     )
     spans, crowded = whole.union(sorted_), marked.where("crowded")
-    return spans if crowded.isEmpty() else spans.union(_counted_windows(surroundings(crowded)))
+    return spans if crowded.isEmpty() else spans.union(_counted_windows(surroundings(crowded), key))
 
 
 def remove_repeats(docs: DataFrame, sorted_places: int = SORTED_PLACES) -> DataFrame:
@@ -304,9 +318,11 @@ def remove_repeats(docs: DataFrame, sorted_places: int = SORTED_PLACES) -> DataF
     """
     require_columns(docs, ["doc_id", "text"], "documents")
     data = F.coalesce("text", F.lit("")).cast("binary")
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), data.alias("data"))
+    key = F.unhex(F.left(F.sha2(data, 256), F.lit(24)))  # 96 bits tell all texts apart
+    keyed = docs.select("doc_id", key.alias("text_key"), data.alias("data"))
+    # Copies of a text share a key; each range is kept once for all of them.
     spans = staged(repeated_spans(keyed, sorted_places), "repeated_spans").groupBy("text_key").agg(
-        F.collect_list(F.struct("start", "end")).alias("found")
+        F.collect_set(F.struct("start", "end")).alias("found")
     )
     id_type = docs.schema["doc_id"].dataType.simpleString()
 

@@ -1,11 +1,14 @@
-"""Small tables that many rows look up."""
+"""Small tables that many rows look up, and tables that only one job needs."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.settings import staged
+from ledgerline.settings import run_folder, staged
 
 #: Tables up to this many rows (some tens of MB at most) are broadcast.
 SMALL_ROWS = 200_000
@@ -15,3 +18,18 @@ def small_side(df: DataFrame) -> DataFrame:
     """``df`` stored once, and marked for broadcast if it has few rows (counted, not assumed)."""
     df = staged(df, "small_side")
     return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+
+
+@contextmanager
+def stored_for_now(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """``df`` stored in a new folder, which is removed at the end of the block.
+
+    Whatever is read from it must be written by then.
+    """
+    spark, path = df.sparkSession, run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

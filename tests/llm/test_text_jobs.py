@@ -195,6 +195,27 @@ def test_repeated_passages_match_brute_force(docs, empty, sorted_places):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_colliding_hashes_take_no_bytes(monkeypatch):
+    # As if texts had been written to collide: all polynomial hashes are equal.
+    zeros = lambda self, start, length: np.zeros(len(start), np.uint64)
+    monkeypatch.setattr(repeated_passages._PrefixHashes, "__call__", zeros)
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcd", k=200)).encode() for _ in range(40)]
+    sorter = repeated_passages.SuffixSorter(texts)
+    assert not len(sorter.repeated(np.arange(40) * 200, np.zeros(40, int)))
+    runs = [repeated_passages.text_anchors(t, b"key") for t in texts]
+    assert len({int(r[3][0]) for r in runs}) == 1 and len({int(r[4][0]) for r in runs}) == 40
+
+
+def test_many_copies_of_a_row_are_handled_once(spark):
+    rng = random.Random(5)
+    text = "".join(rng.choices("abcdefgh ", k=3_000))
+    rows = [(i // 2, text) for i in range(4_000)] + [(-1, text[:1_000] + "x" * 100)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    kept = Counter(bytes(r["kept"]).decode() for r in found.collect())
+    assert kept == {"": 4_000, "x" * 100: 1}
+
+
 def test_quality_measures_match_plain_python(docs, empty):
     expected = Counter()
     for row in ROWS:
