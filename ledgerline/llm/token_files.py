@@ -9,9 +9,9 @@ ids of a few documents, or only the small columns, without scanning the rest.
 from __future__ import annotations
 
 import zlib
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,7 +49,7 @@ def write_token_files(
     vocabulary = load_vocabulary(docs.sparkSession, tokenizer)
     ordered = (
         docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
-        .repartitionByRange("doc_id", "tie")
+        .repartitionByRange("doc_id")  # sampled without reading the texts
         .sortWithinPartitions("doc_id", "tie")
         .select("doc_id", "text")
     )
@@ -95,10 +95,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-@F.pandas_udf(LongType())
-def ids_crc32(ids: pd.Series) -> pd.Series:
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
     """crc32 of a list of ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: zlib.crc32(np.asarray(x).astype("<u4").tobytes()))
+    data = memoryview(ids.values.to_numpy().astype("<u4", copy=False)).cast("B")
+    ends = (4 * ids.offsets.to_numpy().astype(np.int64)).tolist()
+    return pa.array([zlib.crc32(data[a:b]) for a, b in pairwise(ends)], pa.int64())
 
 
 def document_token_files(spark: SparkSession, root: str) -> DataFrame:

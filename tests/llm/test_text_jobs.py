@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -272,3 +273,16 @@ def test_mix_meets_its_targets(docs, empty):
 def test_targets_stop_at_twice_their_source():
     assert mixing.share_targets([10, 100, 100], [3, 1, 2], 315, 2) == pytest.approx([20, 98.333333, 196.666667])
     assert mixing.share_targets([0, 0], [3, 1], 0, 2) == [0, 0]
+
+
+def test_token_files_keep_their_layout(docs, tmp_path):
+    token_files.write_token_files(docs, f"{tmp_path}/ids")
+    files = [pq.ParquetFile(f) for f in sorted(tmp_path.glob("ids/*.parquet"))]
+    assert sum(f.metadata.num_rows for f in files) == len(ROWS)
+    for file in (f for f in files if f.metadata.num_rows):
+        group = file.metadata.row_group(0)
+        columns = {group.column(i).path_in_schema.split(".")[0]: group.column(i) for i in range(group.num_columns)}
+        assert any("DICTIONARY" in e for e in columns["ids"].encodings)
+        assert {c.compression for c in columns.values()} == {"ZSTD"}
+        assert all(c.has_offset_index and c.has_column_index for c in columns.values())
+        assert group.total_byte_size <= 40 << 20
