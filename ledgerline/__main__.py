@@ -9,6 +9,12 @@
     python -m ledgerline log-summary --pattern 'logs/*.log' --out DIR
     python -m ledgerline hourly-load --source DIR --checkpoint DIR --target DIR --run-ts ISO
     python -m ledgerline hourly-merge --source DIR --checkpoint DIR --target DIR
+    python -m ledgerline sales-nightly --drops DIR --checkpoint DIR --metrics-env METRICS_DB
+        --metrics-table NAME --sales-env SALES_DB --query SQL [--split COLUMN] --export DIR
+        --transactions FILE --report DIR --run-ts ISO
+    python -m ledgerline history --snapshot DIR --key COLUMN --day DATE --target DIR
+    python -m ledgerline erase-clients --snapshot DIR --clients FILE --work DIR
+    python -m ledgerline log-table --lines DIR --table DIR --quarantine DIR
 
 This module is the application: it owns the SparkSession it creates (master, memory and the
 checkpoint folder come from spark-submit or the environment) and stops it at the end.
@@ -23,8 +29,12 @@ import sys
 from pyspark.sql import SparkSession
 
 from ledgerline.plans import bank_publish, file_reports, reports
+from ledgerline.plans.erasure import erase_clients
+from ledgerline.plans.history import HistoryTable
+from ledgerline.plans.log_tables import load_log_table
+from ledgerline.plans.sales_nightly import NightlySales, run_nightly_sales
 from ledgerline.settings import apply_recommended_conf
-from ledgerline.sources.files import write_csv, write_parquet
+from ledgerline.sources.files import read_csv, write_csv, write_parquet
 from ledgerline.sources.jdbc import JdbcConnection
 from ledgerline.streaming import hourly_loads
 from ledgerline.streaming.targets import ParquetAppendTarget
@@ -79,6 +89,23 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--source", required=True)
     merge.add_argument("--checkpoint", required=True)
     merge.add_argument("--target", required=True)
+    night = sub.add_parser("sales-nightly", help="load metrics, export sales, write the report")
+    for name in ("drops", "checkpoint", "metrics-table", "query", "export", "transactions", "report"):
+        night.add_argument(f"--{name}", required=True)
+    night.add_argument("--metrics-env", required=True, help="prefix of the metrics database's variables")
+    night.add_argument("--sales-env", required=True, help="prefix of the sales database's variables")
+    night.add_argument("--split", help="numeric column to read a large export in parallel by")
+    night.add_argument("--run-ts", required=True, help="the run's logical time, ISO format")
+    past = sub.add_parser("history", help="add one daily snapshot of a table to its history")
+    for name in ("snapshot", "key", "day", "target"):
+        past.add_argument(f"--{name}", required=True)
+    erase = sub.add_parser("erase-clients", help="erase clients from a bank snapshot's folders")
+    erase.add_argument("--snapshot", required=True)
+    erase.add_argument("--clients", required=True, help="CSV with a header and a client_id column")
+    erase.add_argument("--work", required=True, help="folder that all erasures of the snapshot share")
+    table = sub.add_parser("log-table", help="load log lines into a table with one folder per day")
+    for name in ("lines", "table", "quarantine"):
+        table.add_argument(f"--{name}", required=True)
     return parser
 
 
@@ -132,6 +159,21 @@ def main(argv: list[str] | None = None) -> int:
             )
         elif args.command == "hourly-merge":
             hourly_loads.merge_daily_metrics(spark, args.source, args.checkpoint, args.target)
+        elif args.command == "sales-nightly":
+            job = NightlySales(
+                args.drops, args.checkpoint, JdbcConnection.from_env(args.metrics_env),
+                args.metrics_table, JdbcConnection.from_env(args.sales_env), args.query, args.export,
+                args.transactions, args.report, args.split,
+            )
+            run_nightly_sales(spark, job, dt.datetime.fromisoformat(args.run_ts)).show()
+        elif args.command == "history":
+            day = dt.date.fromisoformat(args.day)
+            HistoryTable(args.target, args.key).apply(spark.read.parquet(args.snapshot), day)
+        elif args.command == "erase-clients":
+            asked = read_csv(spark, args.clients, "client_id bigint")
+            erase_clients(spark, args.snapshot, asked, args.work).show()
+        elif args.command == "log-table":
+            load_log_table(spark.read.parquet(args.lines), args.table, args.quarantine)
     finally:
         spark.stop()
     return 0

@@ -1,9 +1,12 @@
 """The command line runs a report end to end in its own Spark application."""
 
 import os
+import re
+import shlex
 import subprocess
 import sys
 
+from ledgerline import __main__ as cli
 from tests.compare import data_dir
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -60,3 +63,12 @@ def test_hourly_load_twice_appends_each_file_once(spark, scratch):
     rows = sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "m")).select(
         "execution_date_time", "total_sales").collect())
     assert rows == [(dt.datetime(2024, 8, 1), 2.0), (dt.datetime(2024, 8, 1), 3.0)]
+
+
+def test_every_command_line_of_the_help_parses():
+    # The usage lines of the module, with made-up values in place of the capitals.
+    text = re.sub(r"\n {8}", " ", cli.__doc__)
+    lines = [x.split("ledgerline ", 1)[1] for x in text.splitlines() if x.startswith("    python -m ledgerline ")]
+    assert len(lines) >= 12
+    for line in lines:
+        cli._parser().parse_args(shlex.split(re.sub(r"[\[\]]", "", line)))
