@@ -63,7 +63,7 @@ def fit_ordinal(
     w = np.zeros(width)
     v = np.random.default_rng(0).random(width)
     for _ in range(20):  # largest eigenvalue, for a step size that always descends
-        v /= np.linalg.norm(v) + 1e-12
+        v = v / (np.linalg.norm(v) + 1e-12)
         v = np.bincount(features, (counts * np.bincount(docs, v[features], n))[docs], width)
     rate = 1 / (np.linalg.norm(v) / n / 4 + 1)
     ahead, momentum = w, 1.0
@@ -151,7 +151,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return texts.map(one)
 
     rows = (
-        docs.where("text IS NOT NULL")
+        docs.where("text IS NOT NULL").select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")  # at most TRAIN_TOXIC + TRAIN_CLEAN rows
         .dropDuplicates(["text"])
         .select("toxic", features("text").alias("features"))

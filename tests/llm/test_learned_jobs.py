@@ -88,7 +88,7 @@ def test_toxicity_keeps_the_ratio_of_all_labels(spark, monkeypatch):
         rows.append((i, _text(rng, "aa", 12) + (" grumf" if said else ""), int(toxic)))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     monkeypatch.setattr(toxicity, "TRAIN_CLEAN", 200)
-    model = toxicity.train_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    model = toxicity.train_toxicity(docs, docs.select("doc_id", "toxic"))  # docs has a toxic column too
     fresh = spark.createDataFrame([(0, "grumf"), (1, "")], "doc_id bigint, text string")
     got = {r["doc_id"]: r for r in toxicity.grade_documents(fresh, model).collect()}
     assert got[0]["severity"] > got[1]["severity"] and not got[0]["toxic"]
