@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import stored_for_now
+from ledgerline.llm.tables import mark_likely, stored_for_now
 from ledgerline.settings import staged
 from ledgerline.sources.tables import read_table, require_columns
 
@@ -293,7 +293,8 @@ def repeated_spans(docs: DataFrame, sorted_places: int = SORTED_PLACES) -> DataF
         by_text = runs.groupBy("text_key").agg(
             F.collect_set(F.struct("first", "windows", "away", "anchor")).alias("runs")
         )
-        found = docs.join(by_text, "text_key").select(
+        likely = mark_likely(docs, runs.select("text_key"), "text_key").where("likely")
+        found = likely.join(by_text, "text_key").select(
             "text_key", "data", F.explode("runs").alias("run")
         )
         return found.selectExpr(
@@ -321,8 +322,12 @@ def remove_repeats(docs: DataFrame, sorted_places: int = SORTED_PLACES) -> DataF
     key = F.unhex(F.left(F.sha2(data, 256), F.lit(24)))  # 96 bits tell all texts apart
     keyed = docs.select("doc_id", key.alias("text_key"), data.alias("data"))
     # Copies of a text share a key; each range is kept once for all of them.
-    spans = staged(repeated_spans(keyed, sorted_places), "repeated_spans").groupBy("text_key").agg(
-        F.collect_set(F.struct("start", "end")).alias("found")
+    ranges = staged(repeated_spans(keyed, sorted_places), "repeated_spans")
+    spans = ranges.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("found"))
+    marked = mark_likely(keyed, ranges.select("text_key"), "text_key")
+    texts = marked.where("likely").join(spans, "text_key", "left").select("doc_id", "data", "found")
+    untouched = marked.where("NOT likely").select(
+        "doc_id", "data", F.lit(None).cast(spans.schema["found"].dataType).alias("found")
     )
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -346,7 +351,7 @@ def remove_repeats(docs: DataFrame, sorted_places: int = SORTED_PLACES) -> DataF
                 names=["doc_id", "n_bytes", "spans", "kept"],
             )
 
-    return keyed.join(spans, "text_key", "left").select("doc_id", "data", "found").mapInArrow(
+    return texts.union(untouched).mapInArrow(
         cut,
         f"doc_id {id_type}, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, "
         "kept binary",
