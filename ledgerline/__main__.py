@@ -14,6 +14,8 @@
         --transactions FILE --report DIR --run-ts ISO
     python -m ledgerline history --snapshot DIR --key COLUMN --day DATE --target DIR
     python -m ledgerline erase-clients --snapshot DIR --clients FILE --work DIR
+    python -m ledgerline changes --old DIR --new DIR --out DIR
+    LEDGERLINE_COPY_SECRET=... python -m ledgerline test-copy --tables DIR --out DIR
     python -m ledgerline log-table --lines DIR --table DIR --quarantine DIR
 
 This module is the application: it owns the SparkSession it creates (master, memory and the
@@ -24,11 +26,14 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import os
 import sys
 
 from pyspark.sql import SparkSession
 
 from ledgerline.plans import bank_publish, file_reports, reports
+from ledgerline.plans.anonymous_copy import SECRET_VARIABLE, copy_for_tests
+from ledgerline.plans.changes import write_changes
 from ledgerline.plans.erasure import erase_clients
 from ledgerline.plans.history import HistoryTable
 from ledgerline.plans.log_tables import load_log_table
@@ -103,6 +108,12 @@ def _parser() -> argparse.ArgumentParser:
     erase.add_argument("--snapshot", required=True)
     erase.add_argument("--clients", required=True, help="CSV with a header and a client_id column")
     erase.add_argument("--work", required=True, help="folder that all erasures of the snapshot share")
+    changes = sub.add_parser("changes", help="find what changed between two bank snapshots")
+    for name in ("old", "new", "out"):
+        changes.add_argument(f"--{name}", required=True)
+    hidden = sub.add_parser("test-copy", help="copy the bank tables without recognisable people")
+    hidden.add_argument("--tables", required=True)
+    hidden.add_argument("--out", required=True)
     table = sub.add_parser("log-table", help="load log lines into a table with one folder per day")
     for name in ("lines", "table", "quarantine"):
         table.add_argument(f"--{name}", required=True)
@@ -172,6 +183,12 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "erase-clients":
             asked = read_csv(spark, args.clients, "client_id bigint")
             erase_clients(spark, args.snapshot, asked, args.work).show()
+        elif args.command == "changes":
+            found = write_changes(spark, args.old, args.new, args.out)
+            found.groupBy("dataset", "change").count().show(truncate=False)
+        elif args.command == "test-copy":
+            read = bank_publish.parquet_reader(spark, args.tables)
+            copy_for_tests(spark, read, args.out, os.environ[SECRET_VARIABLE]).show()
         elif args.command == "log-table":
             load_log_table(spark.read.parquet(args.lines), args.table, args.quarantine)
     finally:
