@@ -20,9 +20,10 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.tables import small_side
 from ledgerline.sources.tables import read_table, require_columns
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -211,20 +212,24 @@ def fit_language_model(
 def train_language_model(labelled: DataFrame, per_language: int = TRAIN_DOCS):
     """Learn from ``labelled`` (``text``, ``lang``); None if no row has both a word and a label.
 
-    The driver holds at most ``per_language`` texts of each language.
+    The driver holds at most ``per_language`` texts of each language: those with the lowest hashes,
+    chosen for all languages in one pass.
     """
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(
         "lang", "text", F.xxhash64("text").alias("order")
     )
-    languages = [r["lang"] for r in known.select("lang").distinct().collect()]
-    texts = {}
-    for lang in languages:
-        own = known.where(F.col("lang") == lang)
-        last = own.select("order").distinct().orderBy("order").limit(per_language).agg(F.max("order"))
-        chosen = own.where(F.col("order") <= last.first()[0]).distinct().limit(per_language)
-        found = [r["text"] for r in chosen.orderBy("order").collect()]
-        if any(WORD.search(t) for t in found):
-            texts[lang] = found
+    lowest = Window.partitionBy("lang").orderBy("order")
+    chosen = (
+        known.select("lang", "order").distinct()
+        .withColumn("place", F.row_number().over(lowest))
+        .where(F.col("place") <= per_language)
+        .drop("place")
+    )
+    found = known.join(small_side(chosen), ["lang", "order"]).dropDuplicates(["lang", "order"])
+    texts: dict[str, list[str]] = {}
+    for r in found.orderBy("lang", "order").collect():
+        texts.setdefault(r["lang"], []).append(r["text"])
+    texts = {lang: own for lang, own in texts.items() if any(WORD.search(t) for t in own)}
     return fit_language_model(texts) if texts else None
 
 

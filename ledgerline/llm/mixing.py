@@ -8,11 +8,13 @@ bounded by the number of copies allowed,
     rate = most / (1 + exp(-(start + multiplier * size / mean size)))
 
 with one multiplier per source. The multipliers solve a convex dual by Newton's method; each
-iteration is one grouped sum in Spark over the counts of documents per source and size.
+iteration is one grouped sum in Spark over the counts of documents per source and size. A source
+whose target is all it can give needs no solution: its documents get the full rate.
 
 Rates are then rounded to whole copies, largest documents first. Each document carries the words
 it gained or lost over to the next, so a source ends within about one short document of its
-target, and the same input always gives the same mix.
+target, and the same input always gives the same mix. Only ids and sizes travel through all this;
+texts meet their copies in one join at the end.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.tables import SMALL_ROWS
 from ledgerline.settings import staged
 from ledgerline.sources.tables import read_table, require_columns
 
@@ -51,43 +54,69 @@ def share_targets(sizes: list[int], weights: list[float], budget: float, most: f
     return targets
 
 
-def _multipliers(counts: DataFrame, sources: list[dict], start: float, most: int) -> list[float]:
+def _source_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table with one row per source, marked for broadcast if there are few sources."""
+    df = spark.createDataFrame(rows, schema)
+    return F.broadcast(df) if len(rows) <= SMALL_ROWS else df
+
+
+def _multipliers(counts: DataFrame, sources: list[dict], start: float, most: int) -> np.ndarray:
     """The dual's solution: per source, the multiplier whose rates meet its target.
 
     ``counts`` has ``place, size, n``. A Newton step that leaves the range known to hold the
-    solution is replaced by halving that range, so every source converges.
+    solution is replaced by halving that range, so every source converges. Sources that give all
+    they can get infinity and take no part.
     """
-    spark = counts.sparkSession
-    low, high = np.full(len(sources), -1e4), np.full(len(sources), 1e4)
-    tilt = np.zeros(len(sources))
     target = np.array([s["target"] for s in sources])
+    full = target >= most * np.array([s["words"] for s in sources])
+    tilt = np.where(full, np.inf, 0.0)
+    low, high = np.full(len(sources), -1e4), np.full(len(sources), 1e4)
+    left = np.flatnonzero(~full)
     for _ in range(NEWTON_STEPS):
-        now = spark.createDataFrame(
-            [(i, float(t), float(s["mean"])) for i, (t, s) in enumerate(zip(tilt, sources))],
+        if not len(left):
+            break
+        now = _source_table(
+            counts.sparkSession,
+            [(int(i), float(tilt[i]), float(sources[i]["mean"])) for i in left],
             "place int, tilt double, mean double",
         )
         rate = F.lit(float(most)) / (1 + F.exp(-(start + F.col("tilt") * F.col("size") / F.col("mean"))))
         words = F.col("n") * F.col("size") * F.col("rate")
         slope = words * (1 - F.col("rate") / most) * F.col("size") / F.col("mean")
         sums = (
-            counts.join(F.broadcast(now), "place")
+            counts.join(now, "place")
             .withColumn("rate", rate)
             .groupBy("place")
             .agg(F.sum(words).alias("words"), F.sum(slope).alias("slope"))
             .collect()  # one row for each source
         )
-        got, slopes = target.copy(), np.zeros(len(sources))
-        for r in sums:
-            got[r["place"]], slopes[r["place"]] = r["words"], r["slope"]
-        miss = got - target
-        if (np.abs(miss) <= 1e-6 * np.maximum(target, 1)).all():
-            break
-        high, low = np.where(miss > 0, tilt, high), np.where(miss < 0, tilt, low)
-        step = tilt - miss / np.maximum(slopes, 1e-300)
-        tilt = np.where(
-            miss == 0, tilt, np.where((step > low) & (step < high), step, (low + high) / 2)
-        )
-    return tilt.tolist()
+        unsolved = []
+        for i, got, slope_ in sums:
+            miss = got - target[i]
+            if abs(miss) <= 1e-6 * max(target[i], 1):
+                continue
+            low[i], high[i] = (low[i], tilt[i]) if miss > 0 else (tilt[i], high[i])
+            step = tilt[i] - miss / max(slope_, 1e-300)
+            tilt[i] = step if low[i] < step < high[i] else (low[i] + high[i]) / 2
+            unsolved.append(i)
+        left = np.array(unsolved, int)
+    return tilt
+
+
+def _round_rates(table: pa.Table, start: float, most: int) -> pa.Table:
+    """Whole copies for documents of one source, largest first."""
+    size, tilt = table.column("size").to_numpy(), table.column("tilt").to_numpy()
+    order = np.lexsort((table.column("text_key").to_numpy(), -size))
+    tilted = start + tilt * np.maximum(size, 1) / table.column("mean").to_numpy()
+    rates = most / (1 + np.exp(-np.clip(tilted, -700, 700)))
+    copies, owed = np.ones(len(size), np.int64), 0.0
+    for i in order[size[order] > 0].tolist():
+        n, rate = int(size[i]), float(rates[i])
+        owed += n * rate
+        copies[i] = min(max(round(owed / n), math.floor(rate)), math.ceil(rate))
+        owed -= n * int(copies[i])
+    keep = table.select(["doc_id", "source", "text_key", "size", "source_size", "target"])
+    return keep.append_column("copies", pa.array(copies))
 
 
 def mix_documents(
@@ -95,20 +124,20 @@ def mix_documents(
     weights: tuple[float, ...] = WEIGHTS,
     budget: float = BUDGET,
     most: int = MOST_COPIES,
-    carry: list[str] | None = None,
 ) -> DataFrame:
-    """How often the mix takes each row of ``docs``: ``row`` (its ``carry`` columns as a struct,
-    all by default), ``size``, ``source_size``, ``target`` and ``copies``.
+    """How often the mix takes each row of ``docs``: ``doc_id, source, text_key`` (a hash of the
+    id and the text), ``size, source_size, target`` and ``copies``.
 
     Sizes are word counts (null texts: 0). Sources, ordered by code point with null last, weigh
     ``weights`` in turn and share ``budget`` times all words; no target exceeds ``most`` times
-    its source. The driver holds one row per source. Documents without words are taken once.
+    its source. The driver holds a few numbers per source. Documents without words are taken once.
     """
     require_columns(docs, ["doc_id", "text", "source"], "documents")
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
-    counts = staged(
-        docs.groupBy("source", size.alias("size")).agg(F.count(F.lit(1)).alias("n")), "sizes"
+    sized = staged(
+        docs.select("doc_id", "source", _text_key().alias("text_key"), size.alias("size")), "sizes"
     )
+    counts = sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("source").agg(
         F.sum(F.col("size") * F.col("n")).alias("words"), F.sum("n").alias("n")
     )
@@ -119,52 +148,52 @@ def mix_documents(
     for r, target in zip(sources, share_targets(sizes, shares, budget * sum(sizes), most)):
         r.update(target=target, mean=max(r["words"] / r["n"], 1e-9))
     start = math.log(budget / (most - budget)) if 0 < budget < most else 0.0
-    names = docs.sparkSession.createDataFrame(
-        [(i, r["source"], r["words"], r["target"], r["n"] // ROUNDED_TOGETHER + 1, r["mean"])
-         for i, r in enumerate(sources)],
-        "place int, name string, source_size bigint, target double, groups bigint, mean double",
+    places = _source_table(
+        docs.sparkSession, [(i, r["source"]) for i, r in enumerate(sources)], "place int, name string"
     )
-    named = counts.join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name")))
-    tilts = _multipliers(named.select("place", "size", "n"), sources, start, most)
-    row = F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("row")
-    dealt = (
-        docs.select(row, "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("tie"))
-        .join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name")))
-        .withColumn("group", F.pmod("tie", "groups"))
-        .drop("source", "name", "groups")
+    same = F.col("source").eqNullSafe(F.col("name"))
+    placed = staged(counts.join(places, same).select("place", "size", "n"), "size_counts")
+    tilts = _multipliers(placed, sources, start, most)
+    solved = _source_table(
+        docs.sparkSession,
+        [(r["source"], r["words"], r["target"], r["n"] // ROUNDED_TOGETHER + 1, r["mean"], float(t))
+         for r, t in zip(sources, tilts)],
+        "name string, source_size bigint, target double, groups bigint, mean double, tilt double",
     )
-
-    def round_rates(table: pa.Table) -> pa.Table:
-        size = table.column("size").to_numpy()
-        order = np.lexsort((table.column("tie").to_numpy(), -size))
-        place, mean = table.column("place")[0].as_py(), table.column("mean")[0].as_py()
-        tilted = np.clip(start + tilts[place] * size / mean, -700, 700)
-        rates = most / (1 + np.exp(-tilted))
-        copies, owed = np.ones(len(size), np.int64), 0.0
-        for i in order[size[order] > 0].tolist():
-            n, rate = int(size[i]), float(rates[i])
-            owed += n * rate
-            copies[i] = min(max(round(owed / n), math.floor(rate)), math.ceil(rate))
-            owed -= n * int(copies[i])
-        keep = table.select(["row", "size", "source_size", "target"])
-        return keep.append_column("copies", pa.array(copies))
-
-    kind = dealt.schema["row"].dataType.simpleString()
-    return dealt.groupBy("place", "group").applyInArrow(
-        round_rates, f"row {kind}, size bigint, source_size bigint, target double, copies bigint"
+    dealt = sized.join(solved, same).withColumn("group", F.pmod("text_key", "groups"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return dealt.drop("name", "groups").groupBy("source", "group").applyInArrow(
+        lambda table: _round_rates(table, start, most),
+        f"doc_id {kind}, source string, text_key bigint, size bigint, source_size bigint, "
+        "target double, copies bigint",
     )
 
 
+def _text_key():
+    return F.xxhash64("doc_id", "text")
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """What a mix of all ``documents`` takes from each: ``doc_id, size, source_size, target,
     taken`` (words, repeats counted)."""
-    docs = read_table(spark, root, "documents")
-    return mix_documents(docs, carry=["doc_id"]).select(
-        "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    return mix_documents(read_table(spark, root, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: skipped rows are gone, repeated ones appear repeatedly."""
-    taken = mix_documents(docs).where("copies > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """``docs`` as the mix takes them: skipped rows are gone, repeated ones appear repeatedly.
+
+    Rows that repeat an id with its text and source are all taken equally often.
+    """
+    taken = mix_documents(docs).groupBy("source", "text_key").agg(
+        F.round(F.avg("copies")).cast("int").alias("copies")
+    ).where("copies > 0")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    same = (F.col("text_key") == F.col("key")) & F.col("source").eqNullSafe(F.col("from"))
+    return (
+        docs.select(row, _text_key().alias("key"), F.col("source").alias("from"))
+        .join(taken, same)
+        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("row.*")
+    )

@@ -1,5 +1,6 @@
 """Learned corpus jobs on made-up texts and URLs: accuracy on rows they did not see."""
 
+import itertools
 import random
 
 import numpy as np
@@ -44,6 +45,18 @@ def test_words_know_their_whole_text():
             assert np.allclose(found, whole, atol=1e-4)
 
 
+def test_marginals_match_all_label_sequences():
+    rng = np.random.default_rng(3)
+    emit, moves = rng.uniform(0.1, 1, (1, 5, 3)), rng.uniform(0.1, 1, (3, 3))
+    expected = np.zeros((5, 3))
+    for labels in itertools.product(range(3), repeat=5):
+        weight = np.prod([emit[0, t, x] for t, x in enumerate(labels)])
+        weight *= np.prod([moves[x, y] for x, y in itertools.pairwise(labels)])
+        expected[range(5), labels] += weight
+    expected /= expected.sum(1, keepdims=True)
+    assert np.allclose(language_id.forward_backward(emit, np.ones((1, 5), bool), moves)[0][0], expected)
+
+
 def test_languages_are_learned_from_different_texts(spark, monkeypatch):
     # Made-up texts, each of them 50 times.
     rng = random.Random(7)

@@ -124,12 +124,13 @@ def test_packing_keeps_every_token_once(docs, empty, token_ids):
 
 def test_best_two_fit_replaces_the_smallest():
     counts = np.zeros(11, int)
-    counts[[3, 4, 6]] = [1, 2, 1]  # greedy takes 6 and 4; 6 and 4 fill the sequence
+    counts[[2, 3, 6]] = [2, 1, 1]  # greedy takes 6 and 3; 2 and 2 fit the gap better than 3
     patterns = packing.pack_lengths(counts, 10)
-    assert sorted(sum((copies * lengths for copies, lengths in patterns), [])) == [3, 4, 4, 6]
+    assert sorted(sorted(lengths) for copies, lengths in patterns for _ in range(copies)) == [[2, 2, 6], [3]]
     counts = np.zeros(11, int)
-    counts[[2, 3, 5, 6]] = 1  # greedy: 6, 3; better: 3 makes way for nothing that fits tighter
-    assert sum(c for c, _ in packing.pack_lengths(counts, 10)) == 2
+    counts[[3, 4, 6]] = [1, 2, 1]  # 6 and 4 leave no gap, so nothing is replaced
+    patterns = packing.pack_lengths(counts, 10)
+    assert sorted(sorted(lengths) for copies, lengths in patterns for _ in range(copies)) == [[3, 4], [4, 6]]
 
 
 def _plain(text):
@@ -254,22 +255,51 @@ def test_small_groups_face_the_limits_of_larger_ones(spark):
 
 def test_mix_meets_its_targets(docs, empty):
     got = mixing.mix_documents(docs).collect()
-    taken, target, largest = Counter(), {}, Counter()
+    taken, target, largest, copies = Counter(), {}, Counter(), defaultdict(list)
     for r in got:
-        source = r["row"]["source"]
-        taken[source] += r["copies"] * r["size"]
-        target[source] = r["target"]
-        largest[source] = max(largest[source], r["size"])
+        taken[r["source"]] += r["copies"] * r["size"]
+        target[r["source"]] = r["target"]
+        largest[r["source"]] = max(largest[r["source"]], r["size"])
+        copies[r["doc_id"]].append(r["copies"])
         assert 0 <= r["copies"] <= 2
     total = sum(len(WORD.findall(r[1] or "")) for r in ROWS)
-    assert sum(target.values()) == pytest.approx(1.5 * total)
+    assert len(got) == len(ROWS) and sum(target.values()) == pytest.approx(1.5 * total)
     for source, words in target.items():
         assert taken[source] == pytest.approx(words, abs=largest[source] / 2)
     mixed = mixing.take_mix(docs)
-    assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in got)
+    rows = Counter(tuple(r) for r in mixed.collect())
+    assert mixed.columns == docs.columns and set(rows) <= set(ROWS)
+    for row, n in Counter(ROWS).items():
+        if n == 1:
+            assert rows[row] == copies[row[0]][0]
+        else:  # repeated rows are taken equally often
+            assert rows[row] % n == 0 and abs(rows[row] - sum(copies[row[0]])) <= n / 2
     assert mixing.take_mix(empty).count() == 0
 
 
+def test_multipliers_match_a_plain_solver(spark):
+    # Made-up counts of documents by size for three sources; the last must give all it has.
+    sizes = {0: {10: 5, 200: 3}, 1: {1: 40, 7: 2, 900: 1}, 2: {5: 4}}
+    wanted = {0: 0.4, 1: 1.7, 2: 2.0}
+    sources = []
+    for place, counts in sizes.items():
+        words = sum(size * n for size, n in counts.items())
+        sources.append({"words": words, "mean": words / sum(counts.values()), "target": wanted[place] * words})
+    start = 1.0986
+    found = mixing._multipliers(
+        spark.createDataFrame([(p, s, n) for p in sizes for s, n in sizes[p].items()],
+                              "place int, size bigint, n bigint"), sources, start, 2)
+    for place in (0, 1):
+        low, high = -100.0, 100.0
+        for _ in range(200):
+            tilt = (low + high) / 2
+            words = sum(n * size * 2 / (1 + np.exp(-start - tilt * size / sources[place]["mean"]))
+                        for size, n in sizes[place].items())
+            low, high = (low, tilt) if words > sources[place]["target"] else (tilt, high)
+        assert found[place] == pytest.approx(tilt, rel=1e-3)
+    assert found[2] == np.inf
+
+
 def test_targets_stop_at_twice_their_source():
     assert mixing.share_targets([10, 100, 100], [3, 1, 2], 315, 2) == pytest.approx([20, 98.333333, 196.666667])
     assert mixing.share_targets([0, 0], [3, 1], 0, 2) == [0, 0]
