@@ -10,7 +10,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.streaming import hourly_loads, running
+from ledgerline.streaming import hourly_loads, resent_files, running
 from ledgerline.streaming.targets import KeyedTable, ParquetAppendTarget, VersionedTable
 
 RUN_TS = dt.datetime(2024, 8, 1)
@@ -271,3 +271,33 @@ def test_files_with_old_time_stamps_are_counted_once(spark, scratch):
     for _ in range(2):
         rows = hourly_loads.merge_daily_metrics(spark, source, checkpoint, target).collect()
         assert [(r["date"], r["total_sales"], r["files"]) for r in rows] == [("2024-01-02", 12.0, 2)]
+
+
+def test_resent_files_replace_earlier_deliveries(spark, scratch):
+    incoming, early, late = os.path.join(scratch, "in"), dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 9)
+
+    def load():
+        found = resent_files.load_resent_files(
+            spark, incoming, os.path.join(scratch, "ck"), os.path.join(scratch, "target")
+        )
+        return _rows(found, *found.columns)
+
+    _drop(f"{incoming}/1", "a.csv", [("2024-01-01 09:00:00", "5.00"), ("2024-01-01 09:00:00", "5.00"),
+                                     ("2024-01-02T01:00:00+07:00", "-3.00"), ("", "9.00")], early)
+    _drop(f"{incoming}/1", "b.csv", [("2024-01-01 10:00:00", "1.00"), ("2024-01-03 10:00:00", "")], early)
+    first = [("2024-01-01", 11.0, 11.0, 11 / 3, 0), ("2024-01-02", -3.0, -3.0, -3.0, 0),
+             ("2024-01-03", 0.0, 0.0, None, 0)]
+    assert load() == first and load() == first
+    # One file moves a line to another day, the other keeps only its header.
+    _drop(f"{incoming}/2", "a.csv", [("2024-01-01 09:00:00", "5.00"), ("2024-01-04 09:00:00", "2.00")], late)
+    _drop(f"{incoming}/2", "b.csv", [], late)
+    corrected = [("2024-01-01", 11.0, 5.0, 5.0, 2), ("2024-01-02", -3.0, 0.0, None, 1),
+                 ("2024-01-03", 0.0, 0.0, None, 1), ("2024-01-04", 0.0, 2.0, 2.0, 1)]
+    assert load() == corrected
+    # A run that lost its checkpoint sees every delivery again, but only the new one counts.
+    _drop(f"{incoming}/3", "b.csv", [("2024-01-03 10:00:00", "4.00")], late + dt.timedelta(days=1))
+    corrected[2] = ("2024-01-03", 0.0, 4.0, 4.0, 1)
+    again = resent_files.load_resent_files(
+        spark, incoming, os.path.join(scratch, "ck2"), os.path.join(scratch, "target")
+    )
+    assert _rows(again, *again.columns) == corrected
