@@ -31,7 +31,7 @@ GRADES = 3
 REJECT_FROM = 0.25
 FEATURE_BITS = 22
 STEMS = (3, 4, 5, 6)
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 WORD = re.compile(r"\w+")
 
 
