@@ -103,7 +103,8 @@ class TextEncoder:
         words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
         places = found.indices.to_numpy().astype(np.int64)
         if len(self.words) + len(self.rests) > self.cached_words:
-            self.words.clear()
+            # Words that have come back are likely to do so again; most others never do.
+            self.words = {w: self.words[w] for w in words if w in self.words}
             self.rests.clear()
         self._learn([w for w in words if w not in self.words])
         # No space comes before the first word of a text, so it is encoded for each text anew.

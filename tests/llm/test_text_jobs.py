@@ -81,6 +81,16 @@ def test_any_text_gets_the_ids_of_the_tokenizer(spark, token_ids):
         assert ids.tolist() == np.concatenate(expected).tolist()
 
 
+def test_a_full_encoder_keeps_words_that_come_back(spark, token_ids):
+    small = TextEncoder(load_vocabulary(spark).value, cached_words=5)
+    learned, learn = [], small._learn
+    small._learn = lambda words: (learned.append(sorted(words)), learn(words))
+    for text in ("so the first rare one", "so the second time", "so the last"):
+        assert small.encode(pa.array([text]))[0].tolist() == token_ids(text).tolist()
+    assert learned[1:] == [["second", "time"], ["last"]]
+    assert "rare" not in small.words
+
+
 def _order(row):
     return (row[0] is not None, row[0] or 0)
 
