@@ -29,8 +29,9 @@ from ledgerline.llm.tokens import TextEncoder, load_vocabulary
 from ledgerline.settings import staged
 from ledgerline.sources.tables import read_table, require_columns
 
-#: Text bytes that are aligned, and whose links are counted, together.
-CHUNK_BYTES = 4_000_000
+#: Text bytes that are aligned, and whose links are counted, together. Each needs some 130 bytes of
+#: memory meanwhile.
+CHUNK_BYTES = 1_000_000
 #: Bytes of text in one matrix, and entries that a product expands at once.
 BLOCK_BYTES = 500_000
 EXPANDED = 2_000_000

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -90,6 +91,13 @@ def test_alignment_matches_links_found_byte_by_byte(spark, tmp_path, monkeypatch
     assert shared.sum() == sum(sum(x.values()) for x in links if x)
 
 
+def test_large_batches_are_aligned_in_parts():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(40), "text": ["word " * 20_000] * 40})
+    parts = list(alignment._chunks([batch]))
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+    assert max(part.num_rows for part in parts) * 100_000 <= 1_100_000
+
+
 def test_token_links_hold_places_within_each_text(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id bigint, text string")
     _, links = expected(TEXTS)
