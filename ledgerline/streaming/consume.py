@@ -64,14 +64,14 @@ def consume_files(stream: DataFrame, checkpoint: str, on_batch: BatchHandler) ->
     spark = stream.sparkSession
     before = spark.conf.get(LISTING_TASKS)
     spark.conf.set(LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
-    try:  # a query keeps the settings it was started with
+    try:  # each batch looks this up anew, so it has to last until the query ends
         query = (
             stream.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(on_batch)
             .trigger(availableNow=True)
             .start()
         )
+        query.awaitTermination()
     finally:
         spark.conf.set(LISTING_TASKS, before)
-    query.awaitTermination()
     return query

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.streaming import hourly_loads, resent_files, running
+from ledgerline.streaming.consume import LISTING_TASKS, arriving_files, consume_files
 from ledgerline.streaming.targets import KeyedTable, ParquetAppendTarget, VersionedTable
 
 RUN_TS = dt.datetime(2024, 8, 1)
@@ -301,3 +302,13 @@ def test_resent_files_replace_earlier_deliveries(spark, scratch):
         spark, incoming, os.path.join(scratch, "ck2"), os.path.join(scratch, "target")
     )
     assert _rows(again, *again.columns) == corrected
+
+
+def test_every_batch_looks_up_its_files_with_few_tasks(spark, scratch):
+    for i in range(3):
+        spark.range(0, 1, 1, 1).write.parquet(f"{scratch}/in/{i}")
+    stream = arriving_files(spark, f"{scratch}/in", "id long", "parquet", files_per_batch=1)
+    before, seen = spark.conf.get(LISTING_TASKS), []
+    consume_files(stream, f"{scratch}/cp", lambda *_: seen.append(spark.conf.get(LISTING_TASKS)))
+    assert seen == [str(2 * spark.sparkContext.defaultParallelism)] * 3
+    assert spark.conf.get(LISTING_TASKS) == before
