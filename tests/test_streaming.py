@@ -312,3 +312,19 @@ def test_every_batch_looks_up_its_files_with_few_tasks(spark, scratch):
     consume_files(stream, f"{scratch}/cp", lambda *_: seen.append(spark.conf.get(LISTING_TASKS)))
     assert seen == [str(2 * spark.sparkContext.defaultParallelism)] * 3
     assert spark.conf.get(LISTING_TASKS) == before
+
+
+def test_resent_metrics_are_written_once_a_run_and_after_a_crash(spark, scratch, monkeypatch):
+    for i in range(3):
+        _drop(f"{scratch}/in/{i}", f"s{i}.csv", [("2024-01-01 01:00:00", "2.00")], dt.datetime(2024, 1, 2))
+    folders = [f"{scratch}/{name}" for name in ("in", "cp", "out")]
+
+    def crash(deliveries):
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(resent_files, "corrected_metrics", crash)
+        resent_files.load_resent_files(spark, *folders, files_per_batch=1)
+    result = resent_files.load_resent_files(spark, *folders, files_per_batch=1)
+    assert _rows(result, "date", "first_total", "total_sales") == [("2024-01-01", 6.0, 6.0)]
+    assert VersionedTable(f"{scratch}/out/metrics").versions(spark) == [0]
