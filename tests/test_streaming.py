@@ -328,3 +328,34 @@ def test_resent_metrics_are_written_once_a_run_and_after_a_crash(spark, scratch,
     result = resent_files.load_resent_files(spark, *folders, files_per_batch=1)
     assert _rows(result, "date", "first_total", "total_sales") == [("2024-01-01", 6.0, 6.0)]
     assert VersionedTable(f"{scratch}/out/metrics").versions(spark) == [0]
+
+
+def test_small_drop_files_are_read_line_by_line_without_large_buffers(spark, scratch, monkeypatch):
+    # Made-up lines with stray quotes, blank lines and mixed line ends.
+    files = {
+        "a": b'Date,sales_amount\r\n2024-01-01 01:00:00,"1.00\n  \n2024-01-01 02:00:00,2.00\r\n\n',
+        "b": b'"date","sales_amount"\n"2024-01-02 01:00:00",NA\r\n,9.00\n2024-01-02 02:00:00,"4.00",x',
+    }
+    os.makedirs(f"{scratch}/in")
+    for name, text in files.items():
+        with open(f"{scratch}/in/{name}.csv", "wb") as file:
+            file.write(text)
+    used = {}
+
+    def arriving(*args):
+        used.update(args[-1])
+        return arriving_files(*args)
+
+    monkeypatch.setattr(hourly_loads, "arriving_files", arriving)
+    found = hourly_loads.merge_daily_metrics(spark, f"{scratch}/in", f"{scratch}/cp", f"{scratch}/out")
+    assert _rows(found, "date", "total_sales", "average_sales", "files") == [
+        ("2024-01-01", 3.0, 1.5, 1), ("2024-01-02", 4.0, 4.0, 1)]
+    assert used["multiLine"] == "true" and int(used["inputBufferSize"]) <= 65536
+
+
+def test_a_header_in_another_layout_fails_the_load(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.csv", "w") as file:
+        file.write("sales_amount,date\n5.00,2024-01-01 01:00:00\n")
+    with pytest.raises(Exception):
+        hourly_loads.merge_daily_metrics(spark, f"{scratch}/in", f"{scratch}/cp", f"{scratch}/out")
