@@ -314,6 +314,20 @@ def test_every_batch_looks_up_its_files_with_few_tasks(spark, scratch):
     assert spark.conf.get(LISTING_TASKS) == before
 
 
+def test_few_tasks_read_the_many_small_files_of_a_batch(spark, scratch):
+    for i in range(2000):
+        _drop(f"{scratch}/in", f"s{i}.csv", [("2024-01-01 01:00:00", "2.00")], dt.datetime(2024, 1, 2))
+    seen = []
+
+    def count(batch, _):
+        seen.append((batch.count(), batch.rdd.getNumPartitions()))
+
+    consume_files(hourly_loads.drop_file_stream(spark, f"{scratch}/in"), f"{scratch}/cp", count)
+    [(lines, tasks)] = seen
+    assert lines == 2000
+    assert tasks <= 4 * spark.sparkContext.defaultParallelism + 1
+
+
 def test_resent_metrics_are_written_once_a_run_and_after_a_crash(spark, scratch, monkeypatch):
     for i in range(3):
         _drop(f"{scratch}/in/{i}", f"s{i}.csv", [("2024-01-01 01:00:00", "2.00")], dt.datetime(2024, 1, 2))
